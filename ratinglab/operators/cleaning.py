@@ -13,16 +13,20 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
 
     Usable means on the star scale with 0 < ts < 10^10.  Among a pair's usable
     rows the greatest ts wins and, on equal ts, the greater rating; exact
-    repeats collapse.  ``max(struct(ts, rating))`` is an ordinary aggregate, so
-    Spark combines it map-side and a pair repeated many times costs nothing
-    extra in the shuffle.
+    repeats collapse.
+
+    A usable row's (ts, rating) order is packed into one long,
+    ``ts * 16 + 2 * rating`` (2 * rating is 1..10), so the latest row is a plain
+    ``max`` that Spark hash-aggregates map-side: a pair repeated many times
+    costs nothing extra in the shuffle.
     """
+    packed = F.col("ts") * 16 + (F.col("rating") * 2).cast("long")
     latest = (ratings.where(is_usable_rating("rating", "ts"))
               .groupBy("user_id", "movie_id")
-              .agg(F.max(F.struct("ts", "rating")).alias("_best")))
+              .agg(F.max(packed).alias("_best")))
     return latest.select("user_id", "movie_id",
-                         F.col("_best.rating").alias("rating"),
-                         F.col("_best.ts").alias("ts"))
+                         ((F.col("_best") % 16).cast("double") / 2).alias("rating"),
+                         F.floor(F.col("_best") / 16).cast("long").alias("ts"))
 
 
 def _stack_counts(df: DataFrame, names: list[str], value_col: str) -> DataFrame:

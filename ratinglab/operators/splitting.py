@@ -8,99 +8,129 @@ order are held out.
 Ranking all rows of a stratum with one window would put a whole stratum (a
 quarter of the data) in one task.  Instead rows are counted per (stratum, hash
 prefix); a running sum over that small table finds, per stratum, the one
-prefix bucket where the cut falls.  Rows in earlier buckets are held out, rows
+prefix bucket where the cut falls (at most one row per stratum, so it is
+brought to the driver as literals, like the quartile cut points).  Rows in earlier buckets are held out, rows
 in later buckets are not, and only the rows of the boundary buckets are ranked
 exactly.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratinglab.functions.columns import exact_ceil_share, hash_order_key
 
 QUARTILE_PROBS = [0.0, 0.25, 0.5, 0.75, 1.0]
 
-# Hex digits of the md5 used to bucket rows before ranking: 16^5 buckets per
-# stratum keeps the bucket table and each boundary bucket small at any scale.
-PREFIX_DIGITS = 5
-
 
 def quartile_cuts(df: DataFrame, value: str = "rating") -> DataFrame:
-    """One row, column ``cuts``: the distinct 0/25/50/75/100% quantiles, sorted.
+    """One row: ``cuts``, the distinct 0/25/50/75/100% quantiles sorted, and ``n``.
 
     Quantiles interpolate linearly between order statistics at position
     (n-1)p.  ``percentile`` keeps a count per distinct value, which is a few
     entries for star ratings, and is combined map-side.
     """
     q = F.percentile(F.col(value), QUARTILE_PROBS)
-    return df.agg(F.array_sort(F.array_distinct(q)).alias("cuts"))
-
+    return df.agg(F.array_sort(F.array_distinct(q)).alias("cuts"), F.count("*").alias("n"))
 
-def stratum_of(value, cuts) -> "F.Column":
-    """Stratum number (1 = lowest) of ``value`` for sorted distinct ``cuts``.
 
-    Intervals are closed on the right and the first also on the left, so the
-    stratum is one plus the number of inner cut points strictly below value.
-    """
-    inner_below = F.filter(cuts, lambda c, i: (i > 0) & (i < F.size(cuts) - 1) & (c < value))
-    return (F.size(inner_below) + 1).cast("int")
+def collect_cuts(df: DataFrame, value: str = "rating") -> tuple[list[float], int]:
+    """The sorted distinct quartile cut points (at most five) and the row count."""
+    row = quartile_cuts(df, value).first()
+    return [float(c) for c in (row["cuts"] or [])], int(row["n"])
 
 
-def assign_strata(df: DataFrame, value: str = "rating") -> DataFrame:
-    """Add ``stratum`` (rating quartile) to every row.
+def stratum_expr(value: Column, cuts: list[float]) -> Column:
+    """Stratum number (1 = lowest) for sorted distinct ``cuts``.
 
-    The cut table is a single row, so broadcasting it is bounded by construction.
+    Intervals are closed on the right and the first also on the left, so a
+    value belongs to the first stratum whose upper cut it does not exceed.
+    The cuts are literals, so the expression stays inside generated code.
     """
-    cuts = quartile_cuts(df, value)
-    return (df.crossJoin(F.broadcast(cuts))
-            .withColumn("stratum", stratum_of(F.col(value), F.col("cuts")))
-            .drop("cuts"))
+    inner = cuts[1:-1]
+    expr = F.lit(len(inner) + 1)
+    for i in range(len(inner), 0, -1):
+        expr = F.when(value <= F.lit(inner[i - 1]), F.lit(i)).otherwise(expr)
+    return expr.cast("int")
+
+
+def assign_strata(df: DataFrame, value: str = "rating",
+                  cuts: list[float] | None = None) -> DataFrame:
+    """Add ``stratum`` (rating quartile) to every row."""
+    if cuts is None:
+        cuts, _ = collect_cuts(df, value)
+    return df.withColumn("stratum", stratum_expr(F.col(value), cuts))
 
 
 def rating_quartiles(df: DataFrame, value: str = "rating") -> DataFrame:
     """Strata with their lower and upper cut and row count."""
-    cuts = quartile_cuts(df, value)
-    bounds = cuts.select(F.posexplode("cuts").alias("i", "upper"), "cuts").where("i > 0")
-    bounds = bounds.select(
-        F.col("i").cast("int").alias("stratum"),
-        F.element_at("cuts", F.col("i").cast("int")).alias("lower"),
-        "upper",
-    )
-    # With a single distinct value there are no intervals; the lone value is stratum 1.
-    single = cuts.where(F.size("cuts") == 1).select(
-        F.lit(1).alias("stratum"), F.col("cuts")[0].alias("lower"), F.col("cuts")[0].alias("upper"))
-    bounds = bounds.unionByName(single)
-    counts = assign_strata(df, value).groupBy("stratum").agg(F.count("*").alias("rows"))
-    return (F.broadcast(bounds).join(counts, "stratum", "left")
+    spark = df.sparkSession
+    cuts, _ = collect_cuts(df, value)
+    if len(cuts) == 1:
+        bounds = [(1, cuts[0], cuts[0])]
+    else:
+        bounds = [(i, cuts[i - 1], cuts[i]) for i in range(1, len(cuts))]
+    bounds_df = spark.createDataFrame(bounds, "stratum int, lower double, upper double")
+    counts = assign_strata(df, value, cuts).groupBy("stratum").agg(F.count("*").alias("rows"))
+    return (F.broadcast(bounds_df).join(counts, "stratum", "left")
             .select("stratum", "lower", "upper", F.coalesce("rows", F.lit(0)).alias("rows")))
 
 
+def prefix_digits(n: int, strata: int) -> int:
+    """Hex digits of the md5 prefix used to bucket rows before ranking.
+
+    With B buckets per stratum the bucket table has about ``strata * B`` rows
+    and a boundary bucket about ``n / (strata * B)``; B near the square root
+    of the stratum size keeps both small (a million rows at 10^13 ratings).
+    """
+    per_stratum = max(1, n // max(1, strata))
+    target = math.sqrt(per_stratum)
+    digits = 1
+    while 16 ** digits < target and digits < 8:
+        digits += 1
+    return digits
+
+
 def stratified_split(df: DataFrame, seed: int = 1, share: float = 0.1,
                      value: str = "rating") -> DataFrame:
     """Add ``stratum`` and ``is_holdout`` to every row of ``df``.
 
-    ``df`` must be unique on (user_id, movie_id).  Per stratum of n rows, the
-    ceil(n * share) rows first in md5 order are held out.
+    ``df`` must be unique on (user_id, movie_id) and should be a saved table:
+    it is read three times (cut points, bucket counts, assignment).  Per
+    stratum of n rows, the ceil(n * share) rows first in md5 order are held
+    out.
     """
-    keyed = (assign_strata(df, value)
+    cuts, n = collect_cuts(df, value)
+    strata = max(1, len(cuts) - 1)
+    digits = prefix_digits(n, strata)
+    keyed = (df.withColumn("stratum", stratum_expr(F.col(value), cuts))
              .withColumn("_h", hash_order_key(seed, "user_id", "movie_id"))
-             .withColumn("_bucket", F.substring("_h", 1, PREFIX_DIGITS)))
+             .withColumn("_bucket", F.substring("_h", 1, digits)))
     buckets = keyed.groupBy("stratum", "_bucket").agg(F.count("*").alias("_n"))
     by_stratum = Window.partitionBy("stratum")
     running = by_stratum.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     buckets = (buckets
                .withColumn("_through", F.sum("_n").over(running))
                .withColumn("_take", exact_ceil_share(F.sum("_n").over(by_stratum), share)))
-    # One row per stratum: the bucket in which the held-out count is reached.
+    # One row per stratum: the bucket in which the held-out count is reached,
+    # and how many of its rows (in md5 order) are still needed.
     boundary = (buckets.where((F.col("_through") - F.col("_n") < F.col("_take"))
                               & (F.col("_through") >= F.col("_take")))
-                .select("stratum", F.col("_bucket").alias("_cut_bucket"),
-                        (F.col("_take") - (F.col("_through") - F.col("_n"))).alias("_need")))
-    located = keyed.join(F.broadcast(boundary), "stratum", "left")
-    at_cut = F.col("_bucket") == F.col("_cut_bucket")
-    clear = (located.where(~at_cut | F.col("_cut_bucket").isNull())
+                .select("stratum", "_bucket",
+                        (F.col("_take") - (F.col("_through") - F.col("_n"))).alias("_need"))
+                .collect())
+    cut_bucket = F.lit(None).cast("string")
+    need = F.lit(0).cast("long")
+    for row in boundary:
+        here = F.col("stratum") == F.lit(row["stratum"])
+        cut_bucket = F.when(here, F.lit(row["_bucket"])).otherwise(cut_bucket)
+        need = F.when(here, F.lit(int(row["_need"]))).otherwise(need)
+    located = keyed.withColumn("_cut_bucket", cut_bucket).withColumn("_need", need)
+    at_cut = F.coalesce(F.col("_bucket") == F.col("_cut_bucket"), F.lit(False))
+    clear = (located.where(~at_cut)
              .withColumn("is_holdout", F.coalesce(F.col("_bucket") < F.col("_cut_bucket"), F.lit(False))))
     in_cut_order = Window.partitionBy("stratum").orderBy("_h", "user_id", "movie_id")
     ranked = (located.where(at_cut)

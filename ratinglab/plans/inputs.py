@@ -55,5 +55,13 @@ def save_split(spark: SparkSession, data_dir: str, folder: str | None = None) ->
     partition), so the split is never recomputed and its lineage ends here.
     """
     folder = folder or job_dir(spark, "split", data_dir, fresh=True)
-    saved = save_table(split_features(spark, data_dir), f"{folder}/split", partition_by=["part"])
+    features = save_features(spark, data_dir, folder)
+    split = holdout_split(features, OUTER_SEED, HOLDOUT_SHARE)
+    saved = save_table(split, f"{folder}/split", partition_by=["part"])
     return SplitTables(folder, saved)
+
+
+def save_features(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Write the featured ratings table; the split reads it three times
+    (quantiles, bucket counts, assignment), so it is computed once."""
+    return save_table(featured_ratings(spark, data_dir), f"{folder}/features")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratinglab.functions.columns import hash_order_key, rmse, round_half_star
+from ratinglab.functions.columns import hash_order_key, rmse
+from ratinglab.functions.columns import round_half_star as half_star
 from ratinglab.operators import model as M
 from ratinglab.operators.features import explode_tags
 from ratinglab.operators.splitting import first_n
@@ -156,7 +157,7 @@ def model_snapshot_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def round_half_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out predictions rounded to the nearest half star, ties to even."""
     preds = predict_holdout(spark, data_dir)
-    return preds.select("user_id", "movie_id", "pred", round_half_star("pred").alias("pred_half"))
+    return preds.select("user_id", "movie_id", "pred", half_star("pred").alias("pred_half"))
 
 
 def mean_tag_bias(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,7 +200,7 @@ def prediction_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     picked = (preds.withColumn("_h", hash_order_key("sample", "user_id", "movie_id"))
               .orderBy("_h", "user_id", "movie_id").limit(20))
     return picked.select("user_id", "movie_id", "title", "rating",
-                         round_half_star("pred").alias("pred_half"))
+                         half_star("pred").alias("pred_half"))
 
 
 def large_errors(spark: SparkSession, data_dir: str) -> DataFrame:
