@@ -119,34 +119,38 @@ class BiasModel:
         out = out.join(self.user.select("user_id", "user_bias"), "user_id", "left")
         return age_key_join(out, self.age.select("age_bucket", "age_bias"))
 
-    def tag_sums(self, df: DataFrame, carry: list[str]) -> DataFrame:
-        """Per (user_id, movie_id) row of ``df``: S and k over its tags with a
+    def tag_sums(self, df: DataFrame, carry: list[str],
+                 keys: tuple[str, ...] = ("user_id", "movie_id")) -> DataFrame:
+        """Per row of ``df`` (unique on ``keys``): S and k over its tags with a
         known (user, tag) effect, plus the ``carry`` columns.
 
         Tags are exploded with the row's other columns carried along, so the
         grouped result needs no join back to ``df``.
         """
-        keep = ["user_id", "movie_id"] + [c for c in carry if c not in ("user_id", "movie_id")]
+        key_cols = list(dict.fromkeys(list(keys) + ["user_id"]))
+        keep = key_cols + [c for c in carry if c not in key_cols]
         tags = explode_tags(df, keep)
         known = tag_key_join(tags, self.user_tag.select("user_id", "tag", "tag_bias"), "left")
-        return (known.groupBy("user_id", "movie_id")
-                .agg(*[F.any_value(c).alias(c) for c in keep[2:]],
+        group = list(keys)
+        return (known.groupBy(*group)
+                .agg(*[F.any_value(c).alias(c) for c in keep if c not in group],
                      F.sum("tag_bias").alias("_s"),
                      F.count("tag_bias").cast("int").alias("_k")))
 
-    def predict(self, df: DataFrame, blend: str = "reference") -> DataFrame:
+    def predict(self, df: DataFrame, blend: str = "reference",
+                keys: tuple[str, ...] = ("user_id", "movie_id")) -> DataFrame:
         """Score rows of (user_id, movie_id, rating, genres, age_bucket, ...).
 
         Adds item_bias, user_bias, user_tag_bias, age_bias (0 when unknown)
         and pred = mu + all four; pred is not clamped to the star scale.
-        Requires (user_id, movie_id) to be unique in ``df``.
+        ``keys`` must identify rows of ``df``; by default (user_id, movie_id).
         """
         if blend not in SCORE_BLENDS:
             raise ValueError(f"unknown blend {blend!r}; expected one of {SCORE_BLENDS}")
         base_cols = [c for c in df.columns if c != "genres"]
         with_bias = self.attach_biases(df)
         carry = base_cols + ["genres", "item_bias", "user_bias", "age_bias"]
-        summed = self.tag_sums(with_bias, carry)
+        summed = self.tag_sums(with_bias, carry, keys)
         blend_col = score_blend(blend, F.col("age_bias"), F.col("_s"), F.col("_k"))
         out = (summed
                .withColumn("user_tag_bias", blend_col)

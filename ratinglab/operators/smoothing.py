@@ -14,11 +14,17 @@ group is fitted with numpy inside an ``applyInPandas`` task.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+# Ship this module's functions to Python workers by value, so executors do not
+# need the package installed to run the per-title fit.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SPAN = 0.75
 
 TREND_SCHEMA = "title string, age_bucket int, avg_rating double, trend double"
