@@ -99,14 +99,36 @@ def stratified_split(df: DataFrame, seed: int = 1, share: float = 0.1,
     """Add ``stratum`` and ``is_holdout`` to every row of ``df``.
 
     ``df`` must be unique on (user_id, movie_id) and should be a saved table:
-    it is read three times (cut points, bucket counts, assignment).  Per
-    stratum of n rows, the ceil(n * share) rows first in md5 order are held
-    out.
+    it is read once per small job below.  Per stratum of n rows, the
+    ceil(n * share) rows first in md5 order are held out.
+
+    Three small jobs locate, per stratum, the last held-out row in md5 order
+    (its threshold); the split itself is then a projection comparing each
+    row's (md5, user_id, movie_id) with its stratum's threshold, so it needs
+    no window, join or shuffle of the full table and can be recomputed
+    anywhere.
     """
+    thresholds = holdout_thresholds(df, seed, share, value)
+    cuts = thresholds["cuts"]
+    h = hash_order_key(seed, "user_id", "movie_id")
+    held = F.lit(False)
+    for stratum, (t_h, t_user, t_movie) in thresholds["by_stratum"].items():
+        below = ((h < F.lit(t_h))
+                 | ((h == F.lit(t_h)) & ((F.col("user_id") < F.lit(t_user))
+                                         | ((F.col("user_id") == F.lit(t_user))
+                                            & (F.col("movie_id") <= F.lit(t_movie))))))
+        held = F.when(F.col("stratum") == F.lit(stratum), below).otherwise(held)
+    return (df.withColumn("stratum", stratum_expr(F.col(value), cuts))
+            .withColumn("is_holdout", held))
+
+
+def holdout_thresholds(df: DataFrame, seed: int, share: float, value: str = "rating") -> dict:
+    """Cut points and, per stratum, the (md5, user_id, movie_id) of its last
+    held-out row.  Everything returned is bounded by the number of strata."""
     cuts, n = collect_cuts(df, value)
     strata = max(1, len(cuts) - 1)
     digits = prefix_digits(n, strata)
-    keyed = (df.withColumn("stratum", stratum_expr(F.col(value), cuts))
+    keyed = (df.select("user_id", "movie_id", stratum_expr(F.col(value), cuts).alias("stratum"))
              .withColumn("_h", hash_order_key(seed, "user_id", "movie_id"))
              .withColumn("_bucket", F.substring("_h", 1, digits)))
     buckets = keyed.groupBy("stratum", "_bucket").agg(F.count("*").alias("_n"))
@@ -122,20 +144,20 @@ def stratified_split(df: DataFrame, seed: int = 1, share: float = 0.1,
                 .select("stratum", "_bucket",
                         (F.col("_take") - (F.col("_through") - F.col("_n"))).alias("_need"))
                 .collect())
-    cut_bucket = F.lit(None).cast("string")
+    if not boundary:
+        return {"cuts": cuts, "by_stratum": {}}
+    in_cut = F.lit(False)
     need = F.lit(0).cast("long")
     for row in boundary:
         here = F.col("stratum") == F.lit(row["stratum"])
-        cut_bucket = F.when(here, F.lit(row["_bucket"])).otherwise(cut_bucket)
+        in_cut = in_cut | (here & (F.col("_bucket") == F.lit(row["_bucket"])))
         need = F.when(here, F.lit(int(row["_need"]))).otherwise(need)
-    located = keyed.withColumn("_cut_bucket", cut_bucket).withColumn("_need", need)
-    at_cut = F.coalesce(F.col("_bucket") == F.col("_cut_bucket"), F.lit(False))
-    clear = (located.where(~at_cut)
-             .withColumn("is_holdout", F.coalesce(F.col("_bucket") < F.col("_cut_bucket"), F.lit(False))))
-    in_cut_order = Window.partitionBy("stratum").orderBy("_h", "user_id", "movie_id")
-    ranked = (located.where(at_cut)
-              .withColumn("is_holdout", F.row_number().over(in_cut_order) <= F.col("_need")))
-    return clear.unionByName(ranked).drop("_h", "_bucket", "_cut_bucket", "_need")
+    rank = F.row_number().over(Window.partitionBy("stratum").orderBy("_h", "user_id", "movie_id"))
+    last = (keyed.where(in_cut).withColumn("_rank", rank).withColumn("_need", need)
+            .where(F.col("_rank") == F.col("_need"))
+            .select("stratum", "_h", "user_id", "movie_id").collect())
+    return {"cuts": cuts,
+            "by_stratum": {r["stratum"]: (r["_h"], r["user_id"], r["movie_id"]) for r in last}}
 
 
 def _keys_without_train(split: DataFrame, key: str, held: str = "is_holdout") -> DataFrame:
