@@ -28,6 +28,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -296,9 +297,15 @@ def fit(train: DataFrame, penalties: dict | None = None, blend: str = "reference
     rows, mu = mu_rows if mu_rows is not None else global_mean(train)
     item, user = fit_item_user(train, mu, pen["item"], pen["user"], sink)
     tag_rows = train_tag_rows(train, mu, item, user)
+    if sink:
+        # Read twice below (tag effects, then the blend); kept for this fit only,
+        # since both results are written before it is released.
+        tag_rows = tag_rows.persist(StorageLevel.MEMORY_AND_DISK)
     user_tag = _stage(fit_user_tag(tag_rows, pen["user_tag"]), sink, "user_tag")
     blended = train_blend_rows(tag_rows, user_tag, blend)
     age = _stage(fit_age(blended, mu, pen["age"]), sink, "age")
+    if sink:
+        tag_rows.unpersist()
     return BiasModel(mu, rows, item, user, user_tag, age, pen)
 
 

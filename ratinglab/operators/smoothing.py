@@ -6,15 +6,18 @@ at x0 of the weighted least-squares quadratic, with weights
 point (x0 itself counted).  The value is null when fewer than three points
 have positive weight or h is 0.
 
-Points are first aggregated to one row per (title, age bucket), so a title's
-group holds at most one row per bucket however many ratings it has; each
-group is fitted with numpy inside an ``applyInPandas`` task.
+Points are first aggregated to one row per (title, age bucket), so a title
+holds at most one row per bucket however many ratings it has.  Rows are
+hash-partitioned by title and sorted within partitions; ``mapInPandas`` then
+fits each title with vectorised numpy as its rows stream past, carrying only
+the last, possibly incomplete title from one Arrow batch to the next.
 """
 
 from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,7 +25,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 # Ship this module's functions to Python workers by value, so executors do not
-# need the package installed to run the per-title fit.
+# need the package installed to run the fit.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SPAN = 0.75
@@ -31,47 +34,67 @@ TREND_SCHEMA = "title string, age_bucket int, avg_rating double, trend double"
 
 
 def local_quadratic(x: np.ndarray, y: np.ndarray, span: float = SPAN) -> np.ndarray:
-    """Smoothed value at every x of one series (x distinct)."""
+    """Smoothed value at every x of one series (x distinct); NaN where undefined."""
     m = len(x)
     q = int(math.floor(span * m))
     out = np.full(m, np.nan)
     if q < 1:
         return out
-    for i in range(m):
-        d = np.abs(x - x[i])
-        h = np.sort(d)[q - 1]
-        if h <= 0:
-            continue
-        inside = d < h
-        if inside.sum() < 3:
-            continue
-        u = d[inside] / h
-        w = (1 - u ** 3) ** 3
-        dx = x[inside] - x[i]
-        design = np.column_stack([np.ones_like(dx), dx, dx * dx])
-        wd = design * w[:, None]
-        try:
-            coef = np.linalg.solve(design.T @ wd, wd.T @ y[inside])
-        except np.linalg.LinAlgError:
-            continue
-        out[i] = coef[0]
+    dx = x[None, :] - x[:, None]                 # row i: distances from x[i]
+    dist = np.abs(dx)
+    h = np.sort(dist, axis=1)[:, q - 1]
+    ok_h = h > 0
+    with np.errstate(divide="ignore", invalid="ignore"):
+        u = dist / np.where(ok_h, h, 1.0)[:, None]
+    w = np.where(dist < h[:, None], (1 - u ** 3) ** 3, 0.0)
+    npos = (w > 0).sum(axis=1)
+    s = [np.sum(w * dx ** k, axis=1) for k in range(5)]
+    t = [np.sum(w * y[None, :] * dx ** k, axis=1) for k in range(3)]
+    det = (s[0] * (s[2] * s[4] - s[3] * s[3]) - s[1] * (s[1] * s[4] - s[3] * s[2])
+           + s[2] * (s[1] * s[3] - s[2] * s[2]))
+    det_a = (t[0] * (s[2] * s[4] - s[3] * s[3]) - s[1] * (t[1] * s[4] - s[3] * t[2])
+             + s[2] * (t[1] * s[3] - s[2] * t[2]))
+    valid = ok_h & (npos >= 3) & (det != 0)
+    out[valid] = det_a[valid] / det[valid]
     return out
 
 
-def _fit_title(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("age_bucket")
-    x = pdf["age_bucket"].to_numpy(dtype=float)
-    y = pdf["avg_rating"].to_numpy(dtype=float)
-    trend = local_quadratic(x, y)
-    return pd.DataFrame({
-        "title": pdf["title"].to_numpy(),
-        "age_bucket": pdf["age_bucket"].astype("int32").to_numpy(),
-        "avg_rating": y,
-        "trend": [None if np.isnan(v) else float(v) for v in trend],
-    })
+def _fit_titles(pdf: pd.DataFrame) -> pd.DataFrame:
+    parts = []
+    for title, g in pdf.groupby("title", sort=False):
+        g = g.sort_values("age_bucket")
+        x = g["age_bucket"].to_numpy(dtype=float)
+        y = g["avg_rating"].to_numpy(dtype=float)
+        trend = local_quadratic(x, y)
+        parts.append(pd.DataFrame({"title": title, "age_bucket": g["age_bucket"].to_numpy(),
+                                   "avg_rating": y, "trend": trend}))
+    if not parts:
+        return pd.DataFrame({"title": [], "age_bucket": [], "avg_rating": [], "trend": []})
+    out = pd.concat(parts, ignore_index=True)
+    out["age_bucket"] = out["age_bucket"].astype("int32")
+    out["trend"] = out["trend"].astype("float64")
+    return out
+
+
+def _fit_sorted_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    carry = None
+    for batch in batches:
+        if carry is not None:
+            batch = pd.concat([carry, batch], ignore_index=True)
+        if batch.empty:
+            continue
+        last = batch["title"].iloc[-1]
+        done = batch[batch["title"] != last]
+        carry = batch[batch["title"] == last]
+        if not done.empty:
+            yield _fit_titles(done)
+    if carry is not None and not carry.empty:
+        yield _fit_titles(carry)
 
 
-def age_trend(points: DataFrame) -> DataFrame:
+def age_trend(points: DataFrame, partitions: int | None = None) -> DataFrame:
     """Smoothed curve per title over (title, age_bucket, avg_rating) points."""
     clean = points.where("age_bucket IS NOT NULL").select("title", "age_bucket", "avg_rating")
-    return clean.groupBy("title").applyInPandas(_fit_title, TREND_SCHEMA)
+    parts = partitions or int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    clustered = clean.repartition(parts, "title").sortWithinPartitions("title", "age_bucket")
+    return clustered.mapInPandas(_fit_sorted_batches, TREND_SCHEMA)
