@@ -11,13 +11,15 @@ groups of their own and are matched null-safely when scoring.
 A rating's several user-genre effects are combined into one term, the blend.
 Three forms exist, chosen by name:
 
-* ``"reference"`` (fit side): ``(user_bias + S) / (k + 1)``
-* ``"tuning"`` (fit side of the tuning code): ``(user_bias + S + S/k) / (k + 2)``
-* ``"clean"``: the plain mean ``S / k``
+* ``"padded"`` (the final fit): ``(user_bias + S) / (k + 1)``, the tag effects
+  averaged together with the user effect;
+* ``"padded_with_mean"`` (the fit inside penalty tuning):
+  ``(user_bias + S + S/k) / (k + 2)``, which averages the plain mean in too;
+* ``"plain"``: the plain mean ``S / k``
 
 where S and k are the sum and count of the rating's known tag effects.  When
-scoring, the reference form is ``(age_bias + S) / (k + 1)`` if the age bucket
-is known, ``S / k`` otherwise, and 0 with nothing known; the clean form is
+scoring, the padded form is ``(age_bias + S) / (k + 1)`` if the age bucket
+is known, ``S / k`` otherwise, and 0 with nothing known; the plain form is
 ``S / k`` or 0.
 
 The model never pivots: tag effects stay in long form at (user, tag) grain
@@ -38,8 +40,8 @@ from ratinglab.sources.storage import load_table, save_table
 # Penalties of the final model: movie, user, user-genre and age-bucket effects.
 DEFAULT_PENALTIES = {"item": 2.5, "user": 4.5, "user_tag": 15.0, "age": 20.0}
 
-FIT_BLENDS = ("reference", "tuning", "clean")
-SCORE_BLENDS = ("reference", "clean")
+FIT_BLENDS = ("padded", "padded_with_mean", "plain")
+SCORE_BLENDS = ("padded", "plain")
 
 
 def shrunk_mean(df: DataFrame, keys: list[str], residual: Column, lam: float | Column,
@@ -75,11 +77,11 @@ def age_key_join(left: DataFrame, effects: DataFrame, how: str = "left") -> Data
 
 
 def fit_blend(blend: str, user_bias: Column, s: Column, k: Column) -> Column:
-    if blend == "reference":
+    if blend == "padded":
         return (user_bias + s) / (k + 1)
-    if blend == "tuning":
+    if blend == "padded_with_mean":
         return (user_bias + s + s / k) / (k + 2)
-    if blend == "clean":
+    if blend == "plain":
         return s / k
     raise ValueError(f"unknown blend {blend!r}; expected one of {FIT_BLENDS}")
 
@@ -87,9 +89,9 @@ def fit_blend(blend: str, user_bias: Column, s: Column, k: Column) -> Column:
 def score_blend(blend: str, age_bias: Column, s: Column, k: Column) -> Column:
     s0 = F.coalesce(s, F.lit(0.0))
     plain = F.when(k > 0, s0 / k).otherwise(F.lit(0.0))
-    if blend == "clean":
+    if blend == "plain":
         return plain
-    if blend == "reference":
+    if blend == "padded":
         return F.when(age_bias.isNotNull(), (age_bias + s0) / (k + 1)).otherwise(plain)
     raise ValueError(f"unknown blend {blend!r}; expected one of {SCORE_BLENDS}")
 
@@ -138,7 +140,7 @@ class BiasModel:
                      F.sum("tag_bias").alias("_s"),
                      F.count("tag_bias").cast("int").alias("_k")))
 
-    def predict(self, df: DataFrame, blend: str = "reference",
+    def predict(self, df: DataFrame, blend: str = "padded",
                 keys: tuple[str, ...] = ("user_id", "movie_id")) -> DataFrame:
         """Score rows of (user_id, movie_id, rating, genres, age_bucket, ...).
 
@@ -284,7 +286,7 @@ def fit_age(blended: DataFrame, mu: float, lam: float) -> DataFrame:
     return shrunk_mean(blended, ["age_bucket"], residual, lam, "age_bias")
 
 
-def fit(train: DataFrame, penalties: dict | None = None, blend: str = "reference",
+def fit(train: DataFrame, penalties: dict | None = None, blend: str = "padded",
         sink: str | None = None, mu_rows: tuple[int, float] | None = None) -> BiasModel:
     """Fit the four effects on ``train`` (user_id, movie_id, rating, genres, age_bucket).
 
@@ -309,7 +311,7 @@ def fit(train: DataFrame, penalties: dict | None = None, blend: str = "reference
     return BiasModel(mu, rows, item, user, user_tag, age, pen)
 
 
-def fitted_train_predictions(train: DataFrame, model: BiasModel, blend: str = "tuning") -> DataFrame:
+def fitted_train_predictions(train: DataFrame, model: BiasModel, blend: str = "padded_with_mean") -> DataFrame:
     """In-sample predictions of the training rows with a fit-side blend."""
     tag_rows = train_tag_rows(train, model.mu, model.item, model.user)
     blended = train_blend_rows(tag_rows, model.user_tag, blend)

@@ -24,7 +24,7 @@ def _split(spark: SparkSession, data_dir: str) -> SplitTables:
 
 
 def fitted_model(spark: SparkSession, data_dir: str, penalties: dict | None = None,
-                 blend: str = "reference") -> tuple[SplitTables, M.BiasModel]:
+                 blend: str = "padded") -> tuple[SplitTables, M.BiasModel]:
     """Save the split, fit the model on its train rows and save the model."""
     split = _split(spark, data_dir)
     folder = f"{split.folder}/model"
@@ -72,11 +72,11 @@ def user_tag_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_tag_blend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per training rating: k, the reference blend and the plain-mean blend."""
+    """Per training rating: k, the padded blend and the plain-mean blend."""
     split, _, tag_rows = _tag_stage(spark, data_dir)
     user_tag = save_table(M.fit_user_tag(tag_rows, M.DEFAULT_PENALTIES["user_tag"]),
                           f"{split.folder}/fit/user_tag")
-    blended = M.train_blend_rows(tag_rows, user_tag, "reference")
+    blended = M.train_blend_rows(tag_rows, user_tag, "padded")
     return blended.select("user_id", "movie_id", "k", "user_tag_bias",
                           (F.col("S") / F.col("k")).alias("user_tag_bias_clean"))
 
@@ -137,10 +137,10 @@ def holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """In-sample RMSE with the tuning code's blend (user_bias + S + S/k)/(k + 2)."""
+    """In-sample RMSE with the tuning fit's blend (user_bias + S + S/k)/(k + 2)."""
     split = _split(spark, data_dir)
-    model = M.fit(split.train, blend="tuning", sink=f"{split.folder}/model")
-    preds = M.fitted_train_predictions(split.train, model, "tuning")
+    model = M.fit(split.train, blend="padded_with_mean", sink=f"{split.folder}/model")
+    preds = M.fitted_train_predictions(split.train, model, "padded_with_mean")
     return preds.agg(F.count("*").alias("rows"), rmse("rating", "pred").alias("rmse"))
 
 

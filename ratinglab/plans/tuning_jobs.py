@@ -112,8 +112,8 @@ def tune_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     tuner = PenaltyTuner(ti, te)
     pen = tuner.run()
     save_table(tuner.curves_frame(), f"{split.folder}/tuning/curves")
-    model = M.fit(ti, pen, blend="tuning", sink=f"{split.folder}/tuning/model")
-    train_pred = M.fitted_train_predictions(ti, model, "tuning")
+    model = M.fit(ti, pen, blend="padded_with_mean", sink=f"{split.folder}/tuning/model")
+    train_pred = M.fitted_train_predictions(ti, model, "padded_with_mean")
     test_pred = save_table(model.predict(te.drop("part")), f"{split.folder}/tuning/test_predictions")
     err = F.col("rating") - F.col("pred")
     large = (test_pred.where(F.abs(err) > 1).orderBy("user_id", "movie_id").limit(10)
@@ -138,7 +138,7 @@ def tune_and_refit(spark: SparkSession, data_dir: str,
     tuner = PenaltyTuner(ti, te)
     pen = tuner.run()
     save_table(tuner.curves_frame(), f"{split.folder}/tuning/curves")
-    model = M.fit(split.train, pen, "reference", sink=f"{split.folder}/refit")
+    model = M.fit(split.train, pen, "padded", sink=f"{split.folder}/refit")
     model.save_head(f"{split.folder}/refit")
     holdout = split.holdout.select("user_id", "movie_id", "rating", "genres", "age_bucket")
     preds = save_table(model.predict(holdout), f"{split.folder}/refit_predictions")

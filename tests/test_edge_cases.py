@@ -131,7 +131,7 @@ def test_tuning_split_drops_unseen_rows(spark):
 def test_predict_uses_null_age_group_and_counts_age_twice(spark):
     train = spark.createDataFrame([(1, 1, 4.0, "A", None), (2, 1, 3.0, "A", None), (1, 2, 2.0, "B", None)],
                                   "user_id long, movie_id long, rating double, genres string, age_bucket int")
-    model = M.fit(train, blend="reference")
+    model = M.fit(train, blend="padded")
     age = model.age.first()
     assert age["age_bucket"] is None and age["n"] == 3
     # User 2 has no effect for tag B, so the blend is the age effect itself.

@@ -28,7 +28,7 @@ def featured(spark, rows):
 
 @pytest.fixture(scope="module")
 def fitted(spark):
-    return M.fit(featured(spark, TRAIN), blend="reference")
+    return M.fit(featured(spark, TRAIN), blend="padded")
 
 
 def by_key(df, keys, value):
@@ -53,8 +53,8 @@ def test_user_tag_effects(fitted):
 
 
 @pytest.mark.parametrize("blend,ages", [
-    ("reference", {0: 0.015575, 5: 0.008219, 10: 0.010002, 20: -0.004227, 25: -0.079962, 50: 0.042498}),
-    ("clean", {0: 0.014887, 5: 0.009126, 10: 0.008389, 20: -0.000165, 25: -0.079676, 50: 0.043245}),
+    ("padded", {0: 0.015575, 5: 0.008219, 10: 0.010002, 20: -0.004227, 25: -0.079962, 50: 0.042498}),
+    ("plain", {0: 0.014887, 5: 0.009126, 10: 0.008389, 20: -0.000165, 25: -0.079676, 50: 0.043245}),
 ])
 def test_age_effects_per_blend(spark, blend, ages):
     model = M.fit(featured(spark, TRAIN), blend=blend)
@@ -62,9 +62,9 @@ def test_age_effects_per_blend(spark, blend, ages):
 
 
 @pytest.mark.parametrize("blend,blends,preds,rmse", [
-    ("reference", {(1, 3): 0.021104, (2, 2): -0.022947, (2, 4): 0.0, (3, 1): 0.014260},
+    ("padded", {(1, 3): 0.021104, (2, 2): -0.022947, (2, 4): 0.0, (3, 1): 0.014260},
      {(1, 3): 3.477471, (2, 2): 2.695048, (2, 4): 3.833333, (3, 1): 3.894632}, 0.707273),
-    ("clean", {(1, 3): 0.027546, (2, 2): -0.041667, (2, 4): 0.0, (3, 1): 0.018519},
+    ("plain", {(1, 3): 0.027546, (2, 2): -0.041667, (2, 4): 0.0, (3, 1): 0.018519},
      {(1, 3): 3.484821, (2, 2): 2.680390, (2, 4): 3.833333, (3, 1): 3.897278}, 0.703188),
 ])
 def test_predictions_per_blend(spark, blend, blends, preds, rmse):
