@@ -41,16 +41,16 @@ def _curve_frame(tuner: PenaltyTuner, stage: str) -> DataFrame:
 
 def tune_item_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Penalty curve of the movie effect on the inner test rows."""
-    _, ti, te = _inner(spark, data_dir)
-    tuner = PenaltyTuner(ti, te)
+    split, ti, te = _inner(spark, data_dir)
+    tuner = PenaltyTuner(ti, te, sink=f"{split.folder}/tuning")
     tuner.item_curve()
     return _curve_frame(tuner, "item")
 
 
 def tune_user_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Penalty curve of the user effect, movie effect at its best penalty."""
-    _, ti, te = _inner(spark, data_dir)
-    tuner = PenaltyTuner(ti, te)
+    split, ti, te = _inner(spark, data_dir)
+    tuner = PenaltyTuner(ti, te, sink=f"{split.folder}/tuning")
     tuner.item_curve()
     tuner.user_curve()
     return _curve_frame(tuner, "user")
@@ -58,8 +58,8 @@ def tune_user_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_user_tag_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Penalty curve of the user-genre effect, scored per (rating, tag) row."""
-    _, ti, te = _inner(spark, data_dir)
-    tuner = PenaltyTuner(ti, te)
+    split, ti, te = _inner(spark, data_dir)
+    tuner = PenaltyTuner(ti, te, sink=f"{split.folder}/tuning")
     tuner.item_curve()
     tuner.user_curve()
     tuner.user_tag_curve()
@@ -68,15 +68,15 @@ def tune_user_tag_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_age_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Penalty curve of the age-bucket effect, scoring the full model."""
-    _, ti, te = _inner(spark, data_dir)
-    tuner = PenaltyTuner(ti, te)
+    split, ti, te = _inner(spark, data_dir)
+    tuner = PenaltyTuner(ti, te, sink=f"{split.folder}/tuning")
     tuner.run()
     return _curve_frame(tuner, "age")
 
 
 def _tuned(spark: SparkSession, data_dir: str) -> tuple[SplitTables, PenaltyTuner]:
     split, ti, te = _inner(spark, data_dir)
-    tuner = PenaltyTuner(ti, te)
+    tuner = PenaltyTuner(ti, te, sink=f"{split.folder}/tuning")
     tuner.run()
     save_table(tuner.curves_frame(), f"{split.folder}/tuning/curves")
     return split, tuner
@@ -109,7 +109,7 @@ def metric_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune, refit on inner train, report train and test RMSE; save ten large errors."""
     split, ti, te = _inner(spark, data_dir)
-    tuner = PenaltyTuner(ti, te)
+    tuner = PenaltyTuner(ti, te, sink=f"{split.folder}/tuning")
     pen = tuner.run()
     save_table(tuner.curves_frame(), f"{split.folder}/tuning/curves")
     model = M.fit(ti, pen, blend="padded_with_mean", sink=f"{split.folder}/tuning/model")
@@ -135,7 +135,7 @@ def tune_and_refit(spark: SparkSession, data_dir: str,
     subset = save_table(first_n(split.train.drop("part"), subset_rows, ["user_id", "movie_id"]),
                         f"{split.folder}/tuning/subset")
     ti, te = save_inner_split(subset, f"{split.folder}/tuning")
-    tuner = PenaltyTuner(ti, te)
+    tuner = PenaltyTuner(ti, te, sink=f"{split.folder}/tuning")
     pen = tuner.run()
     save_table(tuner.curves_frame(), f"{split.folder}/tuning/curves")
     model = M.fit(split.train, pen, "padded", sink=f"{split.folder}/refit")
