@@ -63,7 +63,7 @@ def parse_movie_line_columns(line: Column) -> list[Column]:
     """
     text = F.regexp_replace(line, r"\r$", "")
     fields = F.split(text, "::", 3)
-    id_txt = F.btrim(F.get(fields, 0), F.lit(" \t"))
+    id_txt = F.btrim(F.get(fields, 0), F.lit(" "))
     title = F.coalesce(F.get(fields, 1), F.lit(""))
     genres = F.coalesce(F.get(fields, 2), F.lit(""))
     movie_id = F.when(id_txt.rlike(DIGITS), id_txt.try_cast("long"))

@@ -35,6 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglab.operators.features import explode_tags
+from ratinglab.operators.relational import null_safe_join
 from ratinglab.sources.storage import load_table, save_table
 
 # Penalties of the final model: movie, user, user-genre and age-bucket effects.
@@ -59,9 +60,7 @@ def shrunk_mean(df: DataFrame, keys: list[str], residual: Column, lam: float | C
 
 def tag_key_join(left: DataFrame, effects: DataFrame, how: str) -> DataFrame:
     """Join on (user_id, tag) with null tags matching each other."""
-    right = effects.withColumnRenamed("user_id", "_e_user").withColumnRenamed("tag", "_e_tag")
-    cond = (left["user_id"] == right["_e_user"]) & left["tag"].eqNullSafe(right["_e_tag"])
-    return left.join(right, cond, how).drop("_e_user", "_e_tag")
+    return null_safe_join(left, effects, ["user_id", "tag"], how, null_safe=("tag",))
 
 
 def age_key_join(left: DataFrame, effects: DataFrame, how: str = "left") -> DataFrame:
@@ -72,8 +71,7 @@ def age_key_join(left: DataFrame, effects: DataFrame, how: str = "left") -> Data
     by six digits, so the table is a few thousand rows at most and is
     broadcast.
     """
-    right = F.broadcast(effects.withColumnRenamed("age_bucket", "_e_age"))
-    return left.join(right, left["age_bucket"].eqNullSafe(right["_e_age"]), how).drop("_e_age")
+    return null_safe_join(left, F.broadcast(effects), ["age_bucket"], how)
 
 
 def fit_blend(blend: str, user_bias: Column, s: Column, k: Column) -> Column:

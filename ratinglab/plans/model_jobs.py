@@ -9,6 +9,7 @@ from ratinglab.functions.columns import hash_order_key, rmse
 from ratinglab.functions.columns import round_half_star as half_star
 from ratinglab.operators import model as M
 from ratinglab.operators.features import explode_tags
+from ratinglab.operators.relational import row_mean
 from ratinglab.operators.splitting import first_n
 from ratinglab.plans.inputs import SplitTables, save_split
 from ratinglab.sources.storage import (ensure_checkpoint_dir, job_dir, save_table,
@@ -180,7 +181,9 @@ def user_genre_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     The tag list is read first (one row per distinct tag, the genre vocabulary)
     and passed to ``pivot`` so Spark needs no discovery pass; a cell is empty
     where the rating lacks that tag.  Columns are ``user_id``, ``movie_id`` and
-    one per tag; '' and null tags are labelled ``(empty)`` and ``(null)``.
+    one per tag ('' and null tags are labelled ``(empty)`` and ``(null)``),
+    then ``row_mean``, the mean of the row's filled cells: the wide route to
+    the plain blend, which the model computes in long form instead.
     """
     split, model = fitted_model(spark, data_dir)
     tags = explode_tags(split.train.select("user_id", "movie_id", "genres"), ["user_id", "movie_id"])
@@ -189,8 +192,9 @@ def user_genre_wide(spark: SparkSession, data_dir: str) -> DataFrame:
              .when(F.col("tag") == "", F.lit("(empty)")).otherwise(F.col("tag")))
     labelled = known.withColumn("tag_label", label)
     vocabulary = sorted({_tag_label(r["tag"]) for r in model.user_tag.select("tag").distinct().collect()})
-    return (labelled.groupBy("user_id", "movie_id")
+    wide = (labelled.groupBy("user_id", "movie_id")
             .pivot("tag_label", vocabulary).agg(F.first("tag_bias")))
+    return wide.withColumn("row_mean", row_mean(*[F.col(f"`{t}`") for t in vocabulary]))
 
 
 def prediction_sample(spark: SparkSession, data_dir: str) -> DataFrame:

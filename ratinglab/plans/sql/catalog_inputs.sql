@@ -14,7 +14,7 @@ c2 AS (
 c3 AS (
   SELECT *, CASE WHEN rest IS NULL THEN '' WHEN strpos(rest, '::') > 0 THEN substr(rest, 1, strpos(rest, '::') - 1) ELSE rest END AS f2,
             CASE WHEN rest IS NOT NULL AND strpos(rest, '::') > 0 THEN substr(rest, strpos(rest, '::') + 2) ELSE '' END AS f3,
-            trim(f1, E' \t') AS idtxt
+            trim(f1, ' ') AS idtxt
   FROM c2
 ),
 pm AS (

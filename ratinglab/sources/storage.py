@@ -30,9 +30,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(work_root(spark) + "/checkpoints")
 
 
+# Version of the on-disk layout of saved job output.  It is part of every
+# folder name, so output written by an older layout is never picked up again.
+STORAGE_LAYOUT = "v3"
+
+
 def input_key(*parts: object) -> str:
     """A short stable name for a job's inputs and parameters."""
-    text = "|".join(str(p) for p in parts)
+    text = "|".join(str(p) for p in (STORAGE_LAYOUT,) + parts)
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
 
 
