@@ -10,7 +10,7 @@ from ratinglab.functions.columns import round_half_star as half_star
 from ratinglab.operators import model as M
 from ratinglab.operators.features import explode_tags
 from ratinglab.operators.relational import row_mean
-from ratinglab.operators.splitting import first_n
+from ratinglab.operators.splitting import collect_cuts, first_n, stratum_expr
 from ratinglab.plans.inputs import SplitTables, save_split
 from ratinglab.sources.storage import (ensure_checkpoint_dir, job_dir, save_table,
                                        table_exists)
@@ -137,6 +137,27 @@ def holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def holdout_rmse_by_stratum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out error per rating quartile: where in the star scale the model misses.
+
+    The strata are those of the split (quartiles of all featured ratings).
+    One row per stratum: stratum, lower and upper cut, rows, rmse of the full
+    model and of mu + item + user.
+    """
+    split, model = fitted_model(spark, data_dir)
+    cuts, _ = collect_cuts(spark.read.parquet(f"{split.folder}/features"))
+    preds = model.predict(_holdout_input(split)).withColumn("stratum", stratum_expr(F.col("rating"), cuts))
+    bounds = (list(zip(cuts[:-1], cuts[1:])) if len(cuts) > 1 else [(cuts[0], cuts[0])]) if cuts else []
+    bounds_df = spark.createDataFrame([(i + 1, lo, hi) for i, (lo, hi) in enumerate(bounds)],
+                                      "stratum int, lower double, upper double")
+    mu = F.lit(model.mu)
+    per = preds.groupBy("stratum").agg(
+        F.count("*").alias("rows"), rmse("rating", "pred").alias("rmse"),
+        rmse("rating", mu + F.col("item_bias") + F.col("user_bias")).alias("rmse_item_user"))
+    return (F.broadcast(bounds_df).join(per, "stratum")
+            .select("stratum", "lower", "upper", "rows", "rmse", "rmse_item_user"))
+
+
 def train_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-sample RMSE with the tuning fit's blend (user_bias + S + S/k)/(k + 2)."""
     split = _split(spark, data_dir)
