@@ -150,7 +150,9 @@ class BiasModel:
             raise ValueError(f"unknown blend {blend!r}; expected one of {SCORE_BLENDS}")
         base_cols = [c for c in df.columns if c != "genres"]
         with_bias = self.attach_biases(df)
-        carry = base_cols + ["genres", "item_bias", "user_bias", "age_bias"]
+        # genres is consumed by the explode; numeric-only carries keep the
+        # per-rating aggregate a hash aggregate.
+        carry = base_cols + ["item_bias", "user_bias", "age_bias"]
         summed = self.tag_sums(with_bias, carry, keys)
         blend_col = score_blend(blend, F.col("age_bias"), F.col("_s"), F.col("_k"))
         out = (summed

@@ -95,8 +95,9 @@ def fit_bias_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.long_form()
 
 
-def _holdout_input(split: SplitTables) -> DataFrame:
-    return split.holdout.select("user_id", "movie_id", "rating", "title", "genres", "age_bucket")
+def _holdout_input(split: SplitTables, with_title: bool = False) -> DataFrame:
+    cols = ["user_id", "movie_id", "rating", "genres", "age_bucket"]
+    return split.holdout.select(*cols, *(["title"] if with_title else []))
 
 
 def predict_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,7 +222,7 @@ def user_genre_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 def prediction_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty hold-out ratings with half-star predictions, picked by md5 order."""
     split, model = fitted_model(spark, data_dir)
-    preds = model.predict(_holdout_input(split))
+    preds = model.predict(_holdout_input(split, with_title=True))
     picked = (preds.withColumn("_h", hash_order_key("sample", "user_id", "movie_id"))
               .orderBy("_h", "user_id", "movie_id").limit(20))
     return picked.select("user_id", "movie_id", "title", "rating",
