@@ -94,8 +94,20 @@ def prefix_digits(n: int, strata: int) -> int:
     return digits
 
 
+def observed_cuts(value: str = "rating", where: Column | None = None) -> list[Column]:
+    """Aggregates for ``DataFrame.observe``: row count ``n`` and sorted distinct
+    quartile cuts ``cuts`` of ``value`` (over rows where ``where`` holds).
+
+    Observing them while a table is written gives the split its cut points
+    without another pass over the data.
+    """
+    v = F.col(value) if where is None else F.when(where, F.col(value))
+    n = F.count("*") if where is None else F.count_if(where)
+    return [n.alias("n"), F.array_sort(F.array_distinct(F.percentile(v, QUARTILE_PROBS))).alias("cuts")]
+
+
 def stratified_split(df: DataFrame, seed: int = 1, share: float = 0.1,
-                     value: str = "rating") -> DataFrame:
+                     value: str = "rating", cuts: tuple[list[float], int] | None = None) -> DataFrame:
     """Add ``stratum`` and ``is_holdout`` to every row of ``df``.
 
     ``df`` must be unique on (user_id, movie_id) and should be a saved table:
@@ -108,7 +120,7 @@ def stratified_split(df: DataFrame, seed: int = 1, share: float = 0.1,
     no window, join or shuffle of the full table and can be recomputed
     anywhere.
     """
-    thresholds = holdout_thresholds(df, seed, share, value)
+    thresholds = holdout_thresholds(df, seed, share, value, cuts)
     cuts = thresholds["cuts"]
     h = hash_order_key(seed, "user_id", "movie_id")
     held = F.lit(False)
@@ -122,10 +134,12 @@ def stratified_split(df: DataFrame, seed: int = 1, share: float = 0.1,
             .withColumn("is_holdout", held))
 
 
-def holdout_thresholds(df: DataFrame, seed: int, share: float, value: str = "rating") -> dict:
+def holdout_thresholds(df: DataFrame, seed: int, share: float, value: str = "rating",
+                       known_cuts: tuple[list[float], int] | None = None) -> dict:
     """Cut points and, per stratum, the (md5, user_id, movie_id) of its last
-    held-out row.  Everything returned is bounded by the number of strata."""
-    cuts, n = collect_cuts(df, value)
+    held-out row.  Everything returned is bounded by the number of strata.
+    ``known_cuts`` (cuts, n), when already observed, saves a pass."""
+    cuts, n = known_cuts if known_cuts is not None else collect_cuts(df, value)
     strata = max(1, len(cuts) - 1)
     digits = prefix_digits(n, strata)
     keyed = (df.select("user_id", "movie_id", stratum_expr(F.col(value), cuts).alias("stratum"))
@@ -188,26 +202,28 @@ def _flag_unseen(split: DataFrame, keys: list[str], null_safe: tuple[str, ...] =
     return flagged.withColumn("_any_unseen", any_unseen).drop(*[f"_unseen_{k}" for k in keys])
 
 
-def holdout_split(features: DataFrame, seed: int = 1, share: float = 0.1) -> DataFrame:
+def holdout_split(features: DataFrame, seed: int = 1, share: float = 0.1,
+                  cuts: tuple[list[float], int] | None = None) -> DataFrame:
     """Outer split that never loses a rating: adds ``part`` ('train'/'holdout').
 
     A held-out row whose movie or user has no rating left outside the hold-out
     is moved back to train, so every hold-out user and movie occurs in train.
     """
-    split = stratified_split(features, seed, share)
+    split = stratified_split(features, seed, share, cuts=cuts)
     flagged = _flag_unseen(split, ["movie_id", "user_id"])
     part = F.when(F.col("is_holdout") & ~F.col("_any_unseen"), F.lit("holdout")).otherwise(F.lit("train"))
     return flagged.withColumn("part", part).drop("_any_unseen", "is_holdout", "stratum")
 
 
-def tuning_split(train: DataFrame, seed: int = 2, share: float = 0.1) -> DataFrame:
+def tuning_split(train: DataFrame, seed: int = 2, share: float = 0.1,
+                 cuts: tuple[list[float], int] | None = None) -> DataFrame:
     """Inner split of the outer train: adds ``part`` ('train'/'test').
 
     Strata are recomputed on ``train``.  A held-out row is kept as 'test' only
     when its movie, user and age bucket (null matching null) each occur among
     the rows not held out; other held-out rows are dropped.
     """
-    split = stratified_split(train, seed, share)
+    split = stratified_split(train, seed, share, cuts=cuts)
     flagged = _flag_unseen(split, ["movie_id", "user_id", "age_bucket"], null_safe=("age_bucket",))
     kept = flagged.where(~(F.col("is_holdout") & F.col("_any_unseen")))
     part = F.when(F.col("is_holdout"), F.lit("test")).otherwise(F.lit("train"))

@@ -12,7 +12,8 @@ from ratinglab.operators.splitting import hash_sample, rating_quartiles as quart
 from ratinglab.operators.splitting import stratified_split as stratify
 from ratinglab.operators.splitting import tuning_split as inner_split
 from ratinglab.plans.inputs import (HOLDOUT_SHARE, INNER_SEED, OUTER_SEED, cleaned_ratings,
-                                    featured_ratings, save_features, save_split)
+                                    featured_ratings, save_features, save_features_observed,
+                                    save_split)
 from ratinglab.sources.storage import job_dir, save_table
 from ratinglab.sources.tables import read_movies, read_ratings
 
@@ -75,8 +76,8 @@ def rating_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded 10% hold-out with exact counts per rating stratum."""
     folder = job_dir(spark, "stratified_split", data_dir, fresh=True)
-    feats = save_features(spark, data_dir, folder)
-    return stratify(feats, OUTER_SEED, HOLDOUT_SHARE).select("user_id", "movie_id", "stratum",
+    feats, cuts = save_features_observed(spark, data_dir, folder)
+    return stratify(feats, OUTER_SEED, HOLDOUT_SHARE, cuts=cuts).select("user_id", "movie_id", "stratum",
                                                              "is_holdout")
 
 
@@ -89,7 +90,7 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def tuning_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inner train/test split of the outer train for penalty tuning."""
     split = save_split(spark, data_dir)
-    inner = inner_split(split.train.drop("part"), INNER_SEED, HOLDOUT_SHARE)
+    inner = inner_split(split.train.drop("part"), INNER_SEED, HOLDOUT_SHARE, cuts=split.train_quartiles)
     return inner.select("user_id", "movie_id", "rating", "age_bucket", "part")
 
 

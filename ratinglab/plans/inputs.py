@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglab.operators.cleaning import current_ratings
 from ratinglab.operators.features import rating_features
-from ratinglab.operators.splitting import holdout_split
+from ratinglab.operators.splitting import holdout_split, observed_cuts
 from ratinglab.sources.storage import job_dir, save_table
 from ratinglab.sources.tables import read_movies, read_ratings
 
@@ -34,10 +34,29 @@ def split_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass
 class SplitTables:
-    """The saved outer split: train (T) and hold-out (H) rows with features."""
+    """The saved outer split: train (T) and hold-out (H) rows with features.
+
+    ``train_rows``, ``train_mu`` and ``train_cuts`` were observed while the
+    split was written, so the fit and the inner split need no pass for them.
+    """
 
     folder: str
     all_rows: DataFrame
+    train_rows: int | None = None
+    train_mu: float | None = None
+    train_cuts: list[float] | None = None
+
+    @property
+    def train_mean(self) -> tuple[int, float] | None:
+        if self.train_rows is None or self.train_mu is None:
+            return None
+        return self.train_rows, self.train_mu
+
+    @property
+    def train_quartiles(self) -> tuple[list[float], int] | None:
+        if self.train_cuts is None or self.train_rows is None:
+            return None
+        return self.train_cuts, self.train_rows
 
     @property
     def train(self) -> DataFrame:
@@ -55,13 +74,31 @@ def save_split(spark: SparkSession, data_dir: str, folder: str | None = None) ->
     partition), so the split is never recomputed and its lineage ends here.
     """
     folder = folder or job_dir(spark, "split", data_dir, fresh=True)
-    features = save_features(spark, data_dir, folder)
-    split = holdout_split(features, OUTER_SEED, HOLDOUT_SHARE)
-    saved = save_table(split, f"{folder}/split", partition_by=["part"])
-    return SplitTables(folder, saved)
+    features, cuts = save_features_observed(spark, data_dir, folder)
+    split = holdout_split(features, OUTER_SEED, HOLDOUT_SHARE, cuts=cuts)
+    in_train = F.col("part") == "train"
+    watch = Observation("train")
+    observed = split.observe(watch, *observed_cuts("rating", in_train),
+                             F.avg(F.when(in_train, F.col("rating"))).alias("mu"))
+    saved = save_table(observed, f"{folder}/split", partition_by=["part"])
+    stats = watch.get
+    return SplitTables(folder, saved, int(stats["n"]),
+                       float(stats["mu"]) if stats["mu"] is not None else None,
+                       [float(c) for c in stats["cuts"] or []])
+
+
+def save_features_observed(spark: SparkSession, data_dir: str,
+                           folder: str) -> tuple[DataFrame, tuple[list[float], int]]:
+    """Write the featured ratings table, observing its rating quartile cuts
+    and row count on the way.  The split then reads the table twice (bucket
+    counts, assignment) instead of recomputing the cleaning each time."""
+    watch = Observation("features")
+    observed = featured_ratings(spark, data_dir).observe(watch, *observed_cuts("rating"))
+    saved = save_table(observed, f"{folder}/features")
+    stats = watch.get
+    return saved, ([float(c) for c in stats["cuts"] or []], int(stats["n"]))
 
 
 def save_features(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    """Write the featured ratings table; the split reads it three times
-    (quantiles, bucket counts, assignment), so it is computed once."""
-    return save_table(featured_ratings(spark, data_dir), f"{folder}/features")
+    """Write the featured ratings table."""
+    return save_features_observed(spark, data_dir, folder)[0]

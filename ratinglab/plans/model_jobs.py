@@ -29,7 +29,7 @@ def fitted_model(spark: SparkSession, data_dir: str, penalties: dict | None = No
     """Save the split, fit the model on its train rows and save the model."""
     split = _split(spark, data_dir)
     folder = f"{split.folder}/model"
-    model = M.fit(split.train, penalties, blend, sink=folder)
+    model = M.fit(split.train, penalties, blend, sink=folder, mu_rows=split.train_mean)
     model.save_head(folder)
     return split, model
 
@@ -37,13 +37,14 @@ def fitted_model(spark: SparkSession, data_dir: str, penalties: dict | None = No
 def global_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training row count and mean training rating (mu)."""
     split = _split(spark, data_dir)
-    return split.train.agg(F.count("*").alias("rows"), F.avg("rating").alias("mu"))
+    rows, mu = split.train_mean or M.global_mean(split.train)
+    return spark.createDataFrame([(rows, mu)], "rows long, mu double")
 
 
 def item_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per movie: n and item_bias = sum(rating - mu) / (n + 2.5) over train."""
     split = _split(spark, data_dir)
-    rows, mu = M.global_mean(split.train)
+    rows, mu = split.train_mean or M.global_mean(split.train)
     item, _ = M.fit_item_user(split.train, mu, M.DEFAULT_PENALTIES["item"], 0.0)
     return item
 
@@ -51,7 +52,7 @@ def item_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user: n and user_bias on the item residual, penalty 4.5."""
     split = _split(spark, data_dir)
-    rows, mu = M.global_mean(split.train)
+    rows, mu = split.train_mean or M.global_mean(split.train)
     pen = M.DEFAULT_PENALTIES
     _, user = M.fit_item_user(split.train, mu, pen["item"], pen["user"], sink=f"{split.folder}/fit")
     return user
@@ -59,7 +60,7 @@ def user_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _tag_stage(spark: SparkSession, data_dir: str):
     split = _split(spark, data_dir)
-    rows, mu = M.global_mean(split.train)
+    rows, mu = split.train_mean or M.global_mean(split.train)
     pen = M.DEFAULT_PENALTIES
     item, user = M.fit_item_user(split.train, mu, pen["item"], pen["user"], sink=f"{split.folder}/fit")
     tag_rows = M.train_tag_rows(split.train, mu, item, user)
@@ -85,7 +86,7 @@ def user_tag_blend(spark: SparkSession, data_dir: str) -> DataFrame:
 def age_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per age bucket (null included): n and age_bias, penalty 20."""
     split = _split(spark, data_dir)
-    model = M.fit(split.train, sink=f"{split.folder}/model")
+    model = M.fit(split.train, sink=f"{split.folder}/model", mu_rows=split.train_mean)
     return model.age
 
 
@@ -109,7 +110,7 @@ def predict_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out predictions from mu, mu + item and mu + item + user."""
     split = _split(spark, data_dir)
-    rows, mu = M.global_mean(split.train)
+    rows, mu = split.train_mean or M.global_mean(split.train)
     pen = M.DEFAULT_PENALTIES
     item, user = M.fit_item_user(split.train, mu, pen["item"], pen["user"], sink=f"{split.folder}/fit")
     staged = M.BiasModel(mu, rows, item, user, None, None).predict_staged(
@@ -162,7 +163,8 @@ def holdout_rmse_by_stratum(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-sample RMSE with the tuning fit's blend (user_bias + S + S/k)/(k + 2)."""
     split = _split(spark, data_dir)
-    model = M.fit(split.train, blend="padded_with_mean", sink=f"{split.folder}/model")
+    model = M.fit(split.train, blend="padded_with_mean", sink=f"{split.folder}/model",
+                  mu_rows=split.train_mean)
     preds = M.fitted_train_predictions(split.train, model, "padded_with_mean")
     return preds.agg(F.count("*").alias("rows"), rmse("rating", "pred").alias("rmse"))
 

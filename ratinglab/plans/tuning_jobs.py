@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglab.functions.columns import format_metric, hash_order_key, rmse
@@ -22,17 +24,35 @@ TUNING_SUBSET_ROWS = 1_000_000
 SAMPLE_SHARE = 0.25
 
 
-def save_inner_split(train: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Inner split (seed 2) of ``train``, saved; returns (Ti, Te)."""
-    inner = inner_tuning_split(train.select(*INNER_COLUMNS), INNER_SEED, HOLDOUT_SHARE)
-    saved = save_table(inner, f"{folder}/inner_split", partition_by=["part"])
-    return saved.where(F.col("part") == "train"), saved.where(F.col("part") == "test")
+@dataclass
+class InnerSplit:
+    """Saved inner split: train (Ti), test (Te) and Ti's mean rating."""
+
+    ti: DataFrame
+    te: DataFrame
+    mu: float | None
+
+    def tuner(self, sink: str | None = None) -> PenaltyTuner:
+        return PenaltyTuner(self.ti, self.te, sink=sink, mu=self.mu)
+
+
+def save_inner_split(train: DataFrame, folder: str,
+                     cuts: tuple[list[float], int] | None = None) -> InnerSplit:
+    """Inner split (seed 2) of ``train``, saved.  ``cuts`` are train's rating
+    quartiles and row count when already known; Ti's mean is observed while
+    the split is written."""
+    inner = inner_tuning_split(train.select(*INNER_COLUMNS), INNER_SEED, HOLDOUT_SHARE, cuts=cuts)
+    watch = Observation("inner_train")
+    observed = inner.observe(watch, F.avg(F.when(F.col("part") == "train", F.col("rating"))).alias("mu"))
+    saved = save_table(observed, f"{folder}/inner_split", partition_by=["part"])
+    ti_mu = watch.get["mu"]
+    return InnerSplit(saved.where(F.col("part") == "train"), saved.where(F.col("part") == "test"),
+                      float(ti_mu) if ti_mu is not None else None)
 
 
-def _inner(spark: SparkSession, data_dir: str) -> tuple[SplitTables, DataFrame, DataFrame]:
+def _inner(spark: SparkSession, data_dir: str) -> tuple[SplitTables, InnerSplit]:
     split = save_split(spark, data_dir)
-    ti, te = save_inner_split(split.train, split.folder)
-    return split, ti, te
+    return split, save_inner_split(split.train, split.folder, split.train_quartiles)
 
 
 def _curve_frame(tuner: PenaltyTuner, stage: str) -> DataFrame:
@@ -41,16 +61,18 @@ def _curve_frame(tuner: PenaltyTuner, stage: str) -> DataFrame:
 
 def tune_item_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Penalty curve of the movie effect on the inner test rows."""
-    split, ti, te = _inner(spark, data_dir)
-    tuner = PenaltyTuner(ti, te, sink=f"{split.folder}/tuning")
+    split, inner = _inner(spark, data_dir)
+    ti, te = inner.ti, inner.te
+    tuner = inner.tuner(sink=f"{split.folder}/tuning")
     tuner.item_curve()
     return _curve_frame(tuner, "item")
 
 
 def tune_user_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Penalty curve of the user effect, movie effect at its best penalty."""
-    split, ti, te = _inner(spark, data_dir)
-    tuner = PenaltyTuner(ti, te, sink=f"{split.folder}/tuning")
+    split, inner = _inner(spark, data_dir)
+    ti, te = inner.ti, inner.te
+    tuner = inner.tuner(sink=f"{split.folder}/tuning")
     tuner.item_curve()
     tuner.user_curve()
     return _curve_frame(tuner, "user")
@@ -58,8 +80,9 @@ def tune_user_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_user_tag_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Penalty curve of the user-genre effect, scored per (rating, tag) row."""
-    split, ti, te = _inner(spark, data_dir)
-    tuner = PenaltyTuner(ti, te, sink=f"{split.folder}/tuning")
+    split, inner = _inner(spark, data_dir)
+    ti, te = inner.ti, inner.te
+    tuner = inner.tuner(sink=f"{split.folder}/tuning")
     tuner.item_curve()
     tuner.user_curve()
     tuner.user_tag_curve()
@@ -68,15 +91,17 @@ def tune_user_tag_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_age_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Penalty curve of the age-bucket effect, scoring the full model."""
-    split, ti, te = _inner(spark, data_dir)
-    tuner = PenaltyTuner(ti, te, sink=f"{split.folder}/tuning")
+    split, inner = _inner(spark, data_dir)
+    ti, te = inner.ti, inner.te
+    tuner = inner.tuner(sink=f"{split.folder}/tuning")
     tuner.run()
     return _curve_frame(tuner, "age")
 
 
 def _tuned(spark: SparkSession, data_dir: str) -> tuple[SplitTables, PenaltyTuner]:
-    split, ti, te = _inner(spark, data_dir)
-    tuner = PenaltyTuner(ti, te, sink=f"{split.folder}/tuning")
+    split, inner = _inner(spark, data_dir)
+    ti, te = inner.ti, inner.te
+    tuner = inner.tuner(sink=f"{split.folder}/tuning")
     tuner.run()
     save_table(tuner.curves_frame(), f"{split.folder}/tuning/curves")
     return split, tuner
@@ -108,8 +133,9 @@ def metric_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune, refit on inner train, report train and test RMSE; save ten large errors."""
-    split, ti, te = _inner(spark, data_dir)
-    tuner = PenaltyTuner(ti, te, sink=f"{split.folder}/tuning")
+    split, inner = _inner(spark, data_dir)
+    ti, te = inner.ti, inner.te
+    tuner = inner.tuner(sink=f"{split.folder}/tuning")
     pen = tuner.run()
     save_table(tuner.curves_frame(), f"{split.folder}/tuning/curves")
     model = M.fit(ti, pen, blend="padded_with_mean", sink=f"{split.folder}/tuning/model")
@@ -134,11 +160,11 @@ def tune_and_refit(spark: SparkSession, data_dir: str,
     split = save_split(spark, data_dir)
     subset = save_table(first_n(split.train.drop("part"), subset_rows, ["user_id", "movie_id"]),
                         f"{split.folder}/tuning/subset")
-    ti, te = save_inner_split(subset, f"{split.folder}/tuning")
-    tuner = PenaltyTuner(ti, te, sink=f"{split.folder}/tuning")
+    inner = save_inner_split(subset, f"{split.folder}/tuning")
+    tuner = inner.tuner(sink=f"{split.folder}/tuning")
     pen = tuner.run()
     save_table(tuner.curves_frame(), f"{split.folder}/tuning/curves")
-    model = M.fit(split.train, pen, "padded", sink=f"{split.folder}/refit")
+    model = M.fit(split.train, pen, "padded", sink=f"{split.folder}/refit", mu_rows=split.train_mean)
     model.save_head(f"{split.folder}/refit")
     holdout = split.holdout.select("user_id", "movie_id", "rating", "genres", "age_bucket")
     preds = save_table(model.predict(holdout), f"{split.folder}/refit_predictions")
@@ -150,9 +176,9 @@ def tune_and_refit(spark: SparkSession, data_dir: str,
 
 def penalty_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curves of the movie, user and age-bucket mean effects, one job."""
-    _, ti, te = _inner(spark, data_dir)
-    mu = M.global_mean(ti)[1]
-    return single_key_sweeps(ti, te, mu, grid_frame(spark))
+    _, inner = _inner(spark, data_dir)
+    mu = inner.mu if inner.mu is not None else M.global_mean(inner.ti)[1]
+    return single_key_sweeps(inner.ti, inner.te, mu, grid_frame(spark))
 
 
 def sampled_penalty_sweep(spark: SparkSession, data_dir: str,
@@ -165,7 +191,8 @@ def sampled_penalty_sweep(spark: SparkSession, data_dir: str,
     test rows whose groups the sample still covers.  Columns: stage, lam,
     rows, rmse, is_best, sample_share.
     """
-    _, ti, te = _inner(spark, data_dir)
+    _, inner = _inner(spark, data_dir)
+    ti, te = inner.ti, inner.te
     cut = format(int(share * 16 ** 8), "08x")
     sample = ti.where(F.substring(hash_order_key(seed, "user_id", "movie_id"), 1, 8) < F.lit(cut))
     tuner = PenaltyTuner(sample, te)
