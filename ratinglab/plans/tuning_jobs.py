@@ -193,8 +193,8 @@ def sampled_penalty_sweep(spark: SparkSession, data_dir: str,
     """
     _, inner = _inner(spark, data_dir)
     ti, te = inner.ti, inner.te
-    cut = format(int(share * 16 ** 8), "08x")
-    sample = ti.where(F.substring(hash_order_key(seed, "user_id", "movie_id"), 1, 8) < F.lit(cut))
+    prefix = F.conv(F.substring(hash_order_key(seed, "user_id", "movie_id"), 1, 8), 16, 10).cast("long")
+    sample = ti.where(prefix < F.lit(int(round(share * 16 ** 8))))
     tuner = PenaltyTuner(sample, te)
     tuner.run()
     return tuner.curves_frame().withColumn("sample_share", F.lit(float(share)))
