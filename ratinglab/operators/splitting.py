@@ -9,9 +9,10 @@ Ranking all rows of a stratum with one window would put a whole stratum (a
 quarter of the data) in one task.  Instead rows are counted per (stratum, hash
 prefix); a running sum over that small table finds, per stratum, the one
 prefix bucket where the cut falls (at most one row per stratum, so it is
-brought to the driver as literals, like the quartile cut points).  Rows in earlier buckets are held out, rows
-in later buckets are not, and only the rows of the boundary buckets are ranked
-exactly.
+broadcast).  Ranking only the rows of those buckets gives each stratum's last
+held-out row, which comes to the driver as a literal like the quartile cut
+points.  The split itself is then a projection: a row is held out when its
+(md5, user_id, movie_id) is not after its stratum's threshold.
 """
 
 from __future__ import annotations
@@ -114,7 +115,8 @@ def stratified_split(df: DataFrame, seed: int = 1, share: float = 0.1,
     it is read once per small job below.  Per stratum of n rows, the
     ceil(n * share) rows first in md5 order are held out.
 
-    Three small jobs locate, per stratum, the last held-out row in md5 order
+    Two small jobs (one when the cut points were observed already) locate, per
+    stratum, the last held-out row in md5 order
     (its threshold); the split itself is then a projection comparing each
     row's (md5, user_id, movie_id) with its stratum's threshold, so it needs
     no window, join or shuffle of the full table and can be recomputed
@@ -152,22 +154,16 @@ def holdout_thresholds(df: DataFrame, seed: int, share: float, value: str = "rat
                .withColumn("_through", F.sum("_n").over(running))
                .withColumn("_take", exact_ceil_share(F.sum("_n").over(by_stratum), share)))
     # One row per stratum: the bucket in which the held-out count is reached,
-    # and how many of its rows (in md5 order) are still needed.
+    # and how many of its rows (in md5 order) are still needed.  It has at
+    # most one row per stratum, so it is broadcast to pick out the rows of
+    # the boundary buckets, which alone are ranked; the whole chain is one job.
     boundary = (buckets.where((F.col("_through") - F.col("_n") < F.col("_take"))
                               & (F.col("_through") >= F.col("_take")))
                 .select("stratum", "_bucket",
-                        (F.col("_take") - (F.col("_through") - F.col("_n"))).alias("_need"))
-                .collect())
-    if not boundary:
-        return {"cuts": cuts, "by_stratum": {}}
-    in_cut = F.lit(False)
-    need = F.lit(0).cast("long")
-    for row in boundary:
-        here = F.col("stratum") == F.lit(row["stratum"])
-        in_cut = in_cut | (here & (F.col("_bucket") == F.lit(row["_bucket"])))
-        need = F.when(here, F.lit(int(row["_need"]))).otherwise(need)
+                        (F.col("_take") - (F.col("_through") - F.col("_n"))).alias("_need")))
+    at_cut = keyed.join(F.broadcast(boundary), ["stratum", "_bucket"])
     rank = F.row_number().over(Window.partitionBy("stratum").orderBy("_h", "user_id", "movie_id"))
-    last = (keyed.where(in_cut).withColumn("_rank", rank).withColumn("_need", need)
+    last = (at_cut.withColumn("_rank", rank)
             .where(F.col("_rank") == F.col("_need"))
             .select("stratum", "_h", "user_id", "movie_id").collect())
     return {"cuts": cuts,
