@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratinglab.functions.columns import is_usable_rating
 from ratinglab.functions.parsing import parse_rating_line_columns
 
 SUBMISSION_KEYS = ["user_id", "movie_id", "rating", "ts"]
@@ -87,6 +86,3 @@ def upsert_ratings(history: DataFrame, valid: DataFrame) -> DataFrame:
 
     return merge_candidates(current_ratings(history), feed_candidates(valid))
 
-
-def usable_history(history: DataFrame) -> DataFrame:
-    return history.where(is_usable_rating("rating", "ts"))

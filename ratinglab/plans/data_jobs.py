@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratinglab.functions.columns import release_year as release_year_of
 from ratinglab.functions.columns import truncate_title

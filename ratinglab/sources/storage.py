@@ -10,7 +10,6 @@ cluster), never from a machine-local temporary directory.
 from __future__ import annotations
 
 import hashlib
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +31,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 # Version of the on-disk layout of saved job output.  It is part of every
 # folder name, so output written by an older layout is never picked up again.
-STORAGE_LAYOUT = "v3"
+STORAGE_LAYOUT = "v4"
 
 
 def input_key(*parts: object) -> str:
@@ -79,17 +78,9 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for paths the Python process opens itself."""
-    return path[5:] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
 
-
-__all__ = ["work_root", "ensure_checkpoint_dir", "input_key", "job_dir", "save_table",
-           "load_table", "table_exists", "path_exists", "local_path", "os"]
