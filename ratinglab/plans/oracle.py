@@ -7,6 +7,7 @@ A file whose first line is ``-- with: <prelude>`` continues the WITH list of
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
@@ -22,10 +23,19 @@ def sql_names() -> list[str]:
 
 
 def sql_text(name: str) -> str:
-    """The complete statement for ``name``, with its prelude expanded."""
+    """The complete statement for ``name``, with its preludes expanded.
+
+    ``-- with: a, b`` chains several preludes: the WITH list of ``b``
+    continues that of ``a``.
+    """
     text = (SQL_DIR / f"{name}.sql").read_text()
     first, _, rest = text.partition("\n")
-    if first.startswith(PRELUDE_MARK):
-        prelude = first[len(PRELUDE_MARK):].strip()
-        return sql_text(prelude).rstrip() + "\n" + rest
-    return text
+    if not first.startswith(PRELUDE_MARK):
+        return text
+    out = ""
+    for i, prelude in enumerate(p.strip() for p in first[len(PRELUDE_MARK):].split(",")):
+        part = sql_text(prelude).rstrip()
+        if i > 0:
+            part = re.sub(r"^WITH$", ",", part, count=1, flags=re.M)
+        out += part + "\n"
+    return out + rest
