@@ -53,3 +53,18 @@ def test_refit_after_upsert_matches_direct_means(spark, small):
     assert items.keys() == expected.keys()
     for k, v in expected.items():
         assert items[k] == pytest.approx(v, abs=1e-12)
+
+
+def test_wide_genre_table_agrees_with_long_form_blend(spark, small):
+    wide = model_jobs.user_genre_wide(spark, small)
+    tag_cols = [c for c in wide.columns if c not in ("user_id", "movie_id", "row_mean")]
+    filled = sum(F.when(F.col(f"`{c}`").isNotNull(), 1).otherwise(0) for c in tag_cols)
+    cells = wide.select("user_id", "movie_id", "row_mean", filled.alias("cells"))
+    blend = model_jobs.user_tag_blend(spark, small)
+    joined = cells.join(blend, ["user_id", "movie_id"])
+    assert joined.count() == blend.count() == wide.count()
+    # Where a rating's tags are all distinct, one cell per tag row is filled and
+    # the wide row mean is the long-form plain mean S / k.
+    for r in joined.where(F.col("cells") == F.col("k")).collect():
+        assert r["row_mean"] == pytest.approx(r["user_tag_bias_clean"], abs=1e-12)
+    assert joined.where(F.col("cells") > F.col("k")).count() == 0
