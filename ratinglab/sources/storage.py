@@ -31,7 +31,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 # Version of the on-disk layout of saved job output.  It is part of every
 # folder name, so output written by an older layout is never picked up again.
-STORAGE_LAYOUT = "v5"
+STORAGE_LAYOUT = "v6"
 
 
 def input_key(*parts: object) -> str:
