@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratinglab.llm import (exact_dedup, language, mixing, neighbours, packing, private_data, sharding, simhash)
+from ratinglab.llm import (exact_dedup, katz, language, mixing, neighbours, packing,
+                           private_data, repeats, sharding, simhash)
 from ratinglab.llm.tables import read_documents, read_embeddings
 
 SHARDS = [f"shard-{i:03d}" for i in range(64)]
@@ -71,3 +72,15 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5 nearest embeddings, by cosine, of every fiftieth one."""
     vectors = read_embeddings(spark, data_dir).select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
     return neighbours.nearest_neighbours(vectors, vectors.where(F.col("id") % 50 == 0))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's words, and what is left without passages of 50 words seen in earlier documents."""
+    return repeats.repeat_report(read_documents(spark, data_dir))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a word-pair model of nine tenths of them."""
+    held_out = id_remainder(10) == 0
+    return katz.score_texts(read_documents(spark, data_dir), ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
