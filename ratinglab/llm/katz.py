@@ -30,19 +30,24 @@ from ratinglab.llm.tables import saved
 
 DISCOUNTED = 5             # counts up to this one are discounted
 SMOOTHING = 0.1
-BUCKET_TOKENS = 2_000_000
+BUCKET_TOKENS = 1_500_000
 COMMON_SHARE = 1 / 2000    # of all tokens; words above this are spread
-CHUNK_TOKENS = 1_000_000
+CHUNK_TOKENS = 700_000
 
 START, END = np.uint64(0), np.uint64(1)
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 _COUNTS = [f"n{r}" for r in range(1, DISCOUNTED + 2)]
 
 _ENTRIES = "bucket int, docs array<long>, train array<boolean>, doc array<short>, word array<long>, before array<long>, times array<int>"
-# kind 0: a document's partial sums; 1: what followed a word; 2: an unseen pair; 3: totals of a bucket
-_SUMS = ("kind int, id long, doc_id long, tokens long, known long, base double, score double, "
-         + ", ".join(f"{c} long" for c in _COUNTS) + ", followers long, follower_sum long, seen long")
-_NAMES = [c.split()[0] for c in _SUMS.split(", ")]
+# What a bucket returns, by kind:
+# 0  a document's part: tokens, known tokens (known), logarithms (x: unigram, y: pairs), pairs by count, unseen pairs (n6)
+# 1  what followed the word id: different words (tokens), their own counts (x), pairs by count; known: the word's own count
+# 2  a pair not seen in training: id is the word before
+# 3  totals: different words (known), pairs by count
+_SUMS = ("kind int, id long, doc_id long, tokens long, known long, x double, y double, "
+         + ", ".join(f"{c} int" for c in _COUNTS))
+_TYPES = {"kind": pa.int32(), "id": pa.int64(), "doc_id": pa.int64(), "tokens": pa.int64(), "known": pa.int64(),
+          "x": pa.float64(), "y": pa.float64(), **{c: pa.int32() for c in _COUNTS}}
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -139,31 +144,28 @@ def _bucket_sums(common: np.ndarray, common_counts: np.ndarray):
         context = np.where((word != END) & (c > 0), -np.log10(c + 1.0), 0.0)  # the word as its successor's context
         score = np.where(cv > 0, np.log10(np.maximum(cv, 1)), np.log10(c + SMOOTHING)) + context
         n = len(docs)
-        rows = {"kind": np.zeros(n), "doc_id": docs, "tokens": np.bincount(at, times, n),
-                "known": np.bincount(at, times * (c > 0), n), "base": np.bincount(at, times * np.log10(c + SMOOTHING), n),
-                "score": np.bincount(at, times * score, n)}
-        rows |= {f"n{r}": np.bincount(at, times * (cv == r), n) for r in range(1, DISCOUNTED + 1)}
 
-        seen = pairs > 0
-        context, c_word, pairs = before[first][seen], c[first][seen], pairs[seen]
-        contexts, v = np.unique(context, return_inverse=True)
-        after = {"kind": np.ones(len(contexts)), "id": contexts.view(np.int64), "followers": np.bincount(v, minlength=len(contexts)),
-                 "follower_sum": np.bincount(v, c_word, len(contexts))}
-        after |= {f"n{r}": np.bincount(v, pairs == r, len(contexts)) for r in range(1, DISCOUNTED + 1)}
-        own = (count > 0) & ~often
-        totals = {"kind": np.full(1, 3), "seen": np.array([own.sum()])}
-        totals |= {f"n{r}": np.array([(pairs == r).sum()]) for r in range(1, DISCOUNTED + 2)}
-        counts = {"kind": np.ones(own.sum()), "id": words[own].view(np.int64), "seen": count[own]}
+        def part(kind: int, length: int, **columns: np.ndarray) -> pa.Table:
+            columns["kind"] = np.full(length, kind)
+            return pa.table({name: pa.array(columns[name].astype(t.to_pandas_dtype())) if name in columns
+                             else pa.nulls(length, t) for name, t in _TYPES.items()})
+
+        by_count = lambda rows, times, of, n: {
+            f"n{r}": np.bincount(rows, times * (of == r), n) for r in range(1, DISCOUNTED + 1)}
         new = cv == 0
-        unseen = {"kind": np.full(new.sum(), 2), "id": before[new].view(np.int64), "doc_id": docs[at[new]], "tokens": times[new]}
-
-        parts = []
-        for part in (rows, after, counts, unseen, totals):
-            length = len(part["kind"])
-            parts.append(pa.table({name: pa.array(part[name], pa.float64()) if name in ("base", "score") and name in part
-                                   else pa.array(part[name].astype(np.int32 if name == "kind" else np.int64)) if name in part
-                                   else pa.nulls(length, pa.float64() if name in ("base", "score") else pa.int64())
-                                   for name in _NAMES}))
+        parts = [part(0, n, doc_id=docs, tokens=np.bincount(at, times, n), known=np.bincount(at, times * (c > 0), n),
+                      x=np.bincount(at, times * np.log10(c + SMOOTHING), n), y=np.bincount(at, times * score, n),
+                      **by_count(at, times, cv, n) | {f"n{DISCOUNTED + 1}": np.bincount(at, times * new, n)}),
+                 part(2, int(new.sum()), id=before[new].view(np.int64), doc_id=docs[at[new]], tokens=times[new])]
+        own = (count > 0) & ~often
+        parts.append(part(1, int(own.sum()), id=words[own].view(np.int64), known=count[own]))
+        seen = pairs > 0
+        contexts, v = np.unique(before[first][seen], return_inverse=True)
+        follower, pairs = c[first][seen], pairs[seen]
+        parts.append(part(1, len(contexts), id=contexts.view(np.int64), tokens=np.bincount(v, minlength=len(contexts)),
+                          x=np.bincount(v, follower, len(contexts)), **by_count(v, 1, pairs, len(contexts))))
+        parts.append(part(3, 1, known=np.array([own.sum()]),
+                          **{f"n{r}": np.array([(pairs == r).sum()]) for r in range(1, DISCOUNTED + 2)}))
         return pa.concat_tables(parts)
     return run
 
@@ -209,36 +211,36 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     buckets = max(1, -(-tokens // BUCKET_TOKENS))
     sums = saved(rows.mapInArrow(_entries(common, buckets), _ENTRIES).groupBy("bucket")
                  .applyInArrow(_bucket_sums(common, common_counts), _SUMS), "pair-sums")
-    totals = sums.where("kind = 3").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in [*_COUNTS, "seen"]]).first()
-    words = totals["seen"] + int((common_counts > 0).sum())
+    totals = sums.where("kind = 3").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in [*_COUNTS, "known"]]).first()
+    words = totals["known"] + int((common_counts > 0).sum())
     cut = discounts([totals[c] for c in _COUNTS])
     unit = learnt + SMOOTHING * (words + 1)
+    log_unit = float(np.log10(unit))
+    by_count = lambda values: sum((F.coalesce(f"n{r}", F.lit(0)) * float(x) for r, x in enumerate(values, 1)), F.lit(0.0))
 
-    known = _context_counts(docs, common, common_counts, texts)
-    follow = (sums.where("kind = 1").select("id", "seen", "followers", "follower_sum", *_COUNTS[:-1]).unionByName(known, True)
-              .groupBy("id").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c)
-                                   for c in ["seen", "followers", "follower_sum", *_COUNTS[:-1]]]))
-    left = sum((F.col(f"n{r}") * (r * (1 - d)) for r, d in enumerate(cut, 1)), F.lit(1.0))
-    open_share = 1 - (F.col("follower_sum") + SMOOTHING * F.col("followers")) / F.lit(unit)
     # log10 of a(v) (c(v) + 1): the division by c(v) + 1 is already in the document's sum
-    weights = follow.where("seen > 0").select("id", F.log10(left / open_share).alias("weight"))
-    unseen = sums.where("kind = 2").groupBy("id", "doc_id").agg(F.sum("tokens").alias("times"))
-    unseen = unseen.join(weights, "id", "left").groupBy("doc_id").agg(
-        F.sum(F.col("times") * F.coalesce("weight", F.lit(0.0))).alias("backoff"), F.sum("times").alias("unseen"))
-    by_doc = sums.where("kind = 0").groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in ["tokens", "known", "base", "score", *_COUNTS[:-1]]])
-    ends = docs.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.count("*").alias("rows"))
-    by_doc = by_doc.join(ends, by_doc["doc_id"].eqNullSafe(ends["doc_id"])).drop(ends["doc_id"])
-    by_doc = by_doc.join(unseen.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-    start = np.log10(texts + 1.0) if texts else 0.0
-    log_unit = float(np.log10(unit))
-    return by_doc.select(
+    follow = sums.where("kind = 1").select(
+        "id", "known", by_count([r * (1 - d) for r, d in enumerate(cut, 1)]).alias("left"),
+        (F.coalesce("x", F.lit(0.0)) + F.coalesce("tokens", F.lit(0)) * SMOOTHING).alias("taken"))
+    follow = follow.unionByName(_context_counts(docs, common, common_counts, texts), True).groupBy("id").agg(
+        F.sum("known").alias("known"), F.sum("left").alias("left"), F.sum("taken").alias("taken"))
+    weights = follow.where("known > 0").select("id", F.log10(
+        (1 + F.coalesce("left", F.lit(0.0))) / (1 - F.coalesce("taken", F.lit(0.0)) / unit)).alias("weight"))
+    backoff = (sums.where("kind = 2").select("id", F.col("doc_id").alias("_id"), "tokens").join(weights, "id")
+               .groupBy("_id").agg(F.sum(F.col("tokens") * F.col("weight")).alias("backoff")))
+
+    start = float(np.log10(texts + 1.0)) if texts else 0.0
+    starts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(-start).alias("y"))
+    by_doc = (sums.where("kind = 0").select("doc_id", "tokens", "known", "x", (
+        F.col("y") + by_count([*np.log10(cut), -log_unit])).alias("y")).unionByName(starts, True)
+        .groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in ("tokens", "known", "x", "y")]))
+    return by_doc.join(backoff, F.col("doc_id").eqNullSafe(F.col("_id")), "left").select(
         "doc_id", F.col("tokens").alias("n_tokens"), F.col("known").alias("n_known"), F.lit(learnt).cast("long").alias("train_tokens"),
-        (F.col("base") - F.col("tokens") * log_unit).alias("base_score"),
-        (F.col("score") + sum((F.col(f"n{r}") * float(np.log10(d)) for r, d in enumerate(cut, 1)), F.lit(0.0))
-         - F.coalesce("unseen", F.lit(0)) * log_unit + F.coalesce("backoff", F.lit(0.0)) - F.col("rows") * float(start)).alias("score"))
+        (F.col("x") - F.col("tokens") * log_unit).alias("base_score"),
+        (F.col("y") + F.coalesce("backoff", F.lit(0.0))).alias("score"))
 
 
 def _context_counts(docs: DataFrame, common: np.ndarray, counts: np.ndarray, texts: int) -> DataFrame:
     """How often common words, and the start of a text, were a context in training."""
     rows = [(int(w), int(n)) for w, n in zip(common.view(np.int64), counts) if w != int(END)] + [(0, texts)]
-    return docs.sparkSession.createDataFrame(rows, "id long, seen long")
+    return docs.sparkSession.createDataFrame(rows, "id long, known long")
