@@ -30,15 +30,16 @@ from ratinglab.llm.tables import saved
 
 DISCOUNTED = 5             # counts up to this one are discounted
 SMOOTHING = 0.1
-BUCKET_TOKENS = 1_500_000
+BUCKET_TOKENS = 1_000_000
 COMMON_SHARE = 1 / 2000    # of all tokens; words above this are spread
 CHUNK_TOKENS = 700_000
 
 START, END = np.uint64(0), np.uint64(1)
+CONTEXT = np.uint64((1 << 48) - 1)  # of a word's hash, the bits that name it as a context
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 _COUNTS = [f"n{r}" for r in range(1, DISCOUNTED + 2)]
 
-_ENTRIES = "bucket int, docs array<long>, train array<boolean>, doc array<short>, word array<long>, before array<long>, times array<int>"
+_ENTRIES = "bucket int, docs array<long>, train array<boolean>, doc array<short>, word array<long>, low array<int>, high array<short>, times array<int>"
 # What a bucket returns, by kind:
 # 0  a document's part: tokens, known tokens (known), logarithms (x: unigram, y: pairs), pairs by count, unseen pairs (n6)
 # 1  what followed the word id: different words (tokens), their own counts (x), pairs by count; known: the word's own count
@@ -101,7 +102,7 @@ def _entries(common: np.ndarray, buckets: int):
     """Tokens with the word before them, a row for each chunk and bucket, repeats in a document counted."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, train, doc, word in _tokens(batches):
-            before = np.append(START, word[:-1])
+            before = np.append(START, word[:-1] & CONTEXT)
             before[before == END] = START
             spread = np.where(np.isin(word, common), _mix(before), np.uint64(0))
             bucket = (_mix(word ^ spread) % np.uint64(buckets)).astype(np.int32)
@@ -116,10 +117,11 @@ def _entries(common: np.ndarray, buckets: int):
             for a, b in zip(edge[:-1].tolist(), edge[1:].tolist()):
                 there, local = np.unique(doc[a:b], return_inverse=True)
                 rows.append((int(bucket[a]), ids[there], train[there], local.astype(np.int16),
-                             word[a:b].view(np.int64), before[a:b].view(np.int64), times[a:b]))
-            types = (pa.int32(), *map(pa.list_, (pa.int64(), pa.bool_(), pa.int16(), pa.int64(), pa.int64(), pa.int32())))
+                             word[a:b].view(np.int64), before[a:b].astype(np.uint32).view(np.int32),
+                             (before[a:b] >> np.uint64(32)).astype(np.uint16).view(np.int16), times[a:b]))
+            types = (pa.int32(), *map(pa.list_, (pa.int64(), pa.bool_(), pa.int16(), pa.int64(), pa.int32(), pa.int16(), pa.int32())))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
-                                             names=["bucket", "docs", "train", "doc", "word", "before", "times"])
+                                             names=["bucket", "docs", "train", "doc", "word", "low", "high", "times"])
     return run
 
 
@@ -127,7 +129,8 @@ def _bucket_sums(common: np.ndarray, common_counts: np.ndarray):
     """Count one bucket's words and pairs, and return what they add to documents and to backoff weights."""
     def run(table: pa.Table) -> pa.Table:
         flat = lambda c: np.concatenate([x.values.to_numpy(zero_copy_only=False) for x in table[c]])
-        word, before, times = flat("word").view(np.uint64), flat("before").view(np.uint64), flat("times").astype(np.int64)
+        word, times = flat("word").view(np.uint64), flat("times")
+        before = flat("low").view(np.uint32) + (flat("high").view(np.uint16).astype(np.uint64) << np.uint64(32))
         docs = flat("docs")
         size = np.array([len(x) for x in table["docs"]])
         at = np.repeat(np.cumsum(size) - size, [len(x) for x in table["doc"]]) + flat("doc")
@@ -158,7 +161,7 @@ def _bucket_sums(common: np.ndarray, common_counts: np.ndarray):
                       **by_count(at, times, cv, n) | {f"n{DISCOUNTED + 1}": np.bincount(at, times * new, n)}),
                  part(2, int(new.sum()), id=before[new].view(np.int64), doc_id=docs[at[new]], tokens=times[new])]
         own = (count > 0) & ~often
-        parts.append(part(1, int(own.sum()), id=words[own].view(np.int64), known=count[own]))
+        parts.append(part(1, int(own.sum()), id=(words[own] & CONTEXT).view(np.int64), known=count[own]))
         seen = pairs > 0
         contexts, v = np.unique(before[first][seen], return_inverse=True)
         follower, pairs = c[first][seen], pairs[seen]
@@ -166,6 +169,7 @@ def _bucket_sums(common: np.ndarray, common_counts: np.ndarray):
                           x=np.bincount(v, follower, len(contexts)), **by_count(v, 1, pairs, len(contexts))))
         parts.append(part(3, 1, known=np.array([own.sum()]),
                           **{f"n{r}": np.array([(pairs == r).sum()]) for r in range(1, DISCOUNTED + 2)}))
+        pa.default_memory_pool().release_unused()
         return pa.concat_tables(parts)
     return run
 
@@ -242,5 +246,5 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
 
 def _context_counts(docs: DataFrame, common: np.ndarray, counts: np.ndarray, texts: int) -> DataFrame:
     """How often common words, and the start of a text, were a context in training."""
-    rows = [(int(w), int(n)) for w, n in zip(common.view(np.int64), counts) if w != int(END)] + [(0, texts)]
+    rows = [(int(w & CONTEXT), int(n)) for w, n in zip(common, counts) if w != END] + [(0, texts)]
     return docs.sparkSession.createDataFrame(rows, "id long, known long")
