@@ -14,8 +14,8 @@ from ratinglab.functions.columns import is_half_star, is_valid_ts
 # Characters removed from both ends of every rating-line field.
 FIELD_PAD = " \t\r"
 
-DIGITS = r"^[0-9]+$"
-DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
+DIGITS = r"^[0-9]+\z"
+DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 # Reasons a feed line is rejected, in the order they are checked.
 RATING_LINE_ERRORS = ["empty", "field_count", "bad_number", "rating_range", "ts_range"]
@@ -61,7 +61,7 @@ def parse_movie_line_columns(line: Column) -> list[Column]:
     ''.  The id loses surrounding blanks and must be ASCII digits; title and
     genres are otherwise kept exactly.  error is 'empty' or 'bad_id'.
     """
-    text = F.regexp_replace(line, r"\r$", "")
+    text = F.regexp_replace(line, r"\r\z", "")
     fields = F.split(text, "::", 3)
     id_txt = F.btrim(F.get(fields, 0), F.lit(" "))
     title = F.coalesce(F.get(fields, 1), F.lit(""))

@@ -34,6 +34,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratinglab.functions.columns import split_tags
 from ratinglab.operators.features import explode_tags
 from ratinglab.operators.relational import null_safe_join
 from ratinglab.sources.storage import load_table, save_table
@@ -122,21 +123,22 @@ class BiasModel:
 
     def tag_sums(self, df: DataFrame, carry: list[str],
                  keys: tuple[str, ...] = ("user_id", "movie_id")) -> DataFrame:
-        """Per row of ``df`` (unique on ``keys``): S and k over its tags with a
-        known (user, tag) effect, plus the ``carry`` columns.
+        """Per row of ``df``: S and k over its tags with a known (user, tag)
+        effect, plus the ``keys`` and ``carry`` columns.
 
-        Tags are exploded with the row's other columns carried along, so the
-        grouped result needs no join back to ``df``.
+        A user's effects are one map from tag to effect, no larger than the
+        genre vocabulary, so a single join by user serves all tags of a row.
         """
-        key_cols = list(dict.fromkeys(list(keys) + ["user_id"]))
-        keep = key_cols + [c for c in carry if c not in key_cols]
-        tags = explode_tags(df, keep)
-        known = tag_key_join(tags, self.user_tag.select("user_id", "tag", "tag_bias"), "left")
-        group = list(keys)
-        return (known.groupBy(*group)
-                .agg(*[F.any_value(c).alias(c) for c in keep if c not in group],
-                     F.sum("tag_bias").alias("_s"),
-                     F.count("tag_bias").cast("int").alias("_k")))
+        name = lambda tag: F.coalesce(F.concat(F.lit("="), tag), F.lit("null"))
+        effects = (self.user_tag.groupBy("user_id")
+                   .agg(F.map_from_entries(F.collect_list(F.struct(name(F.col("tag")), "tag_bias"))).alias("_tags")))
+        tags = F.coalesce(split_tags("genres"), F.array(F.lit(None).cast("string")))
+        known = F.array_compact(F.transform(tags, lambda t: F.try_element_at("_tags", name(t))))
+        keep = list(dict.fromkeys([*keys, "user_id", *carry]))
+        return (df.join(effects, "user_id", "left")
+                .select(*keep, F.coalesce(known, F.array().cast("array<double>")).alias("_known"))
+                .select(*keep, F.when(F.size("_known") > 0, F.aggregate("_known", F.lit(0.0), lambda s, x: s + x)).alias("_s"),
+                        F.size("_known").alias("_k")))
 
     def predict(self, df: DataFrame, blend: str = "padded",
                 keys: tuple[str, ...] = ("user_id", "movie_id")) -> DataFrame:
@@ -150,8 +152,6 @@ class BiasModel:
             raise ValueError(f"unknown blend {blend!r}; expected one of {SCORE_BLENDS}")
         base_cols = [c for c in df.columns if c != "genres"]
         with_bias = self.attach_biases(df)
-        # genres is consumed by the explode; numeric-only carries keep the
-        # per-rating aggregate a hash aggregate.
         carry = base_cols + ["item_bias", "user_bias", "age_bias"]
         summed = self.tag_sums(with_bias, carry, keys)
         blend_col = score_blend(blend, F.col("age_bias"), F.col("_s"), F.col("_k"))
@@ -214,16 +214,17 @@ class BiasModel:
     def save(self, path: str) -> "BiasModel":
         """Write mu and the four tables under ``path``; return the saved model.
 
-        ``path`` must differ from the folder the tables were read from.
+        ``path`` must differ from the folder the tables were read from.  mu is
+        written last: where it exists, the model is complete.
         """
+        saved = BiasModel(self.mu, self.rows,
+                          save_table(self.item, f"{path}/item"),
+                          save_table(self.user, f"{path}/user"),
+                          save_table(self.user_tag, f"{path}/user_tag"),
+                          save_table(self.age, f"{path}/age"),
+                          dict(self.penalties))
         self.save_head(path)
-        pen = self.penalties
-        return BiasModel(self.mu, self.rows,
-                         save_table(self.item, f"{path}/item"),
-                         save_table(self.user, f"{path}/user"),
-                         save_table(self.user_tag, f"{path}/user_tag"),
-                         save_table(self.age, f"{path}/age"),
-                         dict(pen))
+        return saved
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "BiasModel":

@@ -35,28 +35,8 @@ def natural_join(left: DataFrame, right: DataFrame, how: str = "inner") -> DataF
     return null_safe_join(left, right, shared, how)
 
 
-def semi_join_known(rows: DataFrame, known: DataFrame, keys: list[str],
-                    null_safe: tuple[str, ...] = ()) -> DataFrame:
-    """Rows whose value of each key (separately) occurs in ``known``."""
-    out = rows
-    for k in keys:
-        values = known.select(k).distinct()
-        out = null_safe_join(out, values, [k], "left_semi", null_safe=tuple(x for x in null_safe if x == k))
-    return out
-
-
-def anti_join_rows(rows: DataFrame, removed: DataFrame) -> DataFrame:
-    """Rows of ``rows`` with no equal row (all columns, nulls equal) in ``removed``."""
-    return null_safe_join(rows, removed.select(*rows.columns), rows.columns, "left_anti")
-
-
 def row_mean(*cols: Column | str) -> Column:
     """Mean across columns skipping nulls; null when every input is null."""
     values = F.array_compact(F.array(*[F.col(c) if isinstance(c, str) else c for c in cols]))
     total = F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x)
     return F.try_divide(total, F.size(values).cast("double"))
-
-
-def fill_missing(df: DataFrame, columns: list[str], value: float = 0.0) -> DataFrame:
-    """Replace nulls by ``value`` in the named numeric columns only."""
-    return df.na.fill(value, subset=columns)

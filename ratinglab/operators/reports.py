@@ -17,12 +17,17 @@ def rating_value_counts(current: DataFrame) -> DataFrame:
             .select("rating", "ratings", (F.col("ratings") / F.col("_total")).alias("share")))
 
 
-def movie_rating_counts(featured: DataFrame) -> DataFrame:
-    """Per movie: title, ratings (one per user), mean rating, first and last ts."""
-    return (featured.groupBy("movie_id")
-            .agg(F.any_value("title").alias("title"), F.count("*").alias("ratings"),
-                 F.avg("rating").alias("avg_rating"), F.min("ts").alias("first_ts"),
-                 F.max("ts").alias("last_ts")))
+def movie_rating_counts(current: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per movie: title, ratings (one per user), mean rating, first and last ts.
+
+    Ratings are counted before titles are joined, so a movie with a large
+    share of them leaves each task as one row.
+    """
+    counts = current.groupBy("movie_id").agg(
+        F.count("*").alias("ratings"), F.avg("rating").alias("avg_rating"),
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    return counts.join(movies.select("movie_id", "title"), "movie_id", "left").select(
+        "movie_id", "title", "ratings", "avg_rating", "first_ts", "last_ts")
 
 
 def user_rating_counts(current: DataFrame) -> DataFrame:

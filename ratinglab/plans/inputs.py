@@ -27,11 +27,6 @@ def featured_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_features(cleaned_ratings(spark, data_dir), read_movies(spark, data_dir))
 
 
-def split_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Featured ratings with the outer ``part`` column ('train' / 'holdout')."""
-    return holdout_split(featured_ratings(spark, data_dir), OUTER_SEED, HOLDOUT_SHARE)
-
-
 @dataclass
 class SplitTables:
     """The saved outer split: train (T) and hold-out (H) rows with features.

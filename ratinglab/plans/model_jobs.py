@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,12 +11,12 @@ from ratinglab.functions.columns import hash_order_key, rmse
 from ratinglab.functions.columns import round_half_star as half_star
 from ratinglab.operators import model as M
 from ratinglab.operators.features import explode_tags
-from ratinglab.operators.relational import row_mean
+from ratinglab.operators.relational import natural_join, row_mean
 from ratinglab.operators.splitting import collect_cuts, first_n, stratum_expr
 from ratinglab.plans.inputs import SplitTables, save_split
-from ratinglab.sources.storage import (ensure_checkpoint_dir, job_dir, save_table,
+from ratinglab.sources.storage import (ensure_checkpoint_dir, job_dir, list_files, save_table,
                                        table_exists)
-from ratinglab.sources.tables import read_movies
+from ratinglab.sources.tables import read_movies, table_path
 
 PREDICTION_COLUMNS = ["user_id", "movie_id", "rating", "item_bias", "user_bias",
                       "user_tag_bias", "age_bias", "pred"]
@@ -193,41 +195,68 @@ def mean_tag_bias(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.when(F.col("_k") > 0, F.col("_s") / F.col("_k")).alias("mean_tag_bias"))
 
 
-def _tag_label(tag: str | None) -> str:
-    if tag is None:
-        return "(null)"
-    return tag if tag != "" else "(empty)"
+def _column_names(tags: list[str | None]) -> dict[str | None, str]:
+    """A column name for each genre tag; no two are equal, even ignoring case.
+
+    A tag is named by its text.  If that could clash, with another tag in
+    other letters or a name used otherwise, its UTF-8 bytes follow in hex.
+    """
+    lower = Counter(t.lower() for t in tags if t)
+    taken = {"(null)", "(empty)", "user_id", "movie_id"}
+    clash = lambda t: "#" in t or lower[t.lower()] > 1 or t.lower() in taken
+    return {t: "(null)" if t is None else "(empty)" if t == "" else f"{t}#{t.encode().hex()}" if clash(t) else t
+            for t in tags}
+
+
+def _genre_tags(user_tag: DataFrame) -> list[str | None]:
+    """The genre vocabulary: as many rows as there are different tags."""
+    return sorted((r["tag"] for r in user_tag.select("tag").distinct().collect()), key=lambda t: (t is not None, t or ""))
+
+
+def user_genre_effects_wide_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The column that holds each genre tag in :func:`user_genre_wide`."""
+    tags = explode_tags(_split(spark, data_dir).train, [])
+    return spark.createDataFrame(list(_column_names(_genre_tags(tags)).items()), "tag string, column_name string")
 
 
 def user_genre_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """One column per genre tag with each training rating's user-genre effect.
 
-    The tag list is read first (one row per distinct tag, the genre vocabulary)
-    and passed to ``pivot`` so Spark needs no discovery pass; a cell is empty
-    where the rating lacks that tag.  Columns are ``user_id``, ``movie_id`` and
-    one per tag ('' and null tags are labelled ``(empty)`` and ``(null)``),
-    then ``row_mean``, the mean of the row's filled cells: the wide route to
-    the plain blend, which the model computes in long form instead.
+    A cell is empty where the rating lacks that tag.  Columns are ``user_id``,
+    ``movie_id``, one per tag and ``row_mean``, the mean of the row's filled
+    cells: the wide route to the plain blend.
     """
     split, model = fitted_model(spark, data_dir)
+    names = _column_names(_genre_tags(model.user_tag))
     tags = explode_tags(split.train.select("user_id", "movie_id", "genres"), ["user_id", "movie_id"])
     known = M.tag_key_join(tags, model.user_tag.select("user_id", "tag", "tag_bias"), "inner")
-    label = (F.when(F.col("tag").isNull(), F.lit("(null)"))
-             .when(F.col("tag") == "", F.lit("(empty)")).otherwise(F.col("tag")))
-    labelled = known.withColumn("tag_label", label)
-    vocabulary = sorted({_tag_label(r["tag"]) for r in model.user_tag.select("tag").distinct().collect()})
-    wide = (labelled.groupBy("user_id", "movie_id")
-            .pivot("tag_label", vocabulary).agg(F.first("tag_bias")))
-    return wide.withColumn("row_mean", row_mean(*[F.col(f"`{t}`") for t in vocabulary]))
+    cells = [F.first(F.when(F.col("tag").eqNullSafe(F.lit(t)), F.col("tag_bias")), True).alias(f"_{i}")
+             for i, t in enumerate(names)]
+    wide = known.groupBy("user_id", "movie_id").agg(*cells)
+    mean = row_mean(*[f"_{i}" for i in range(len(names))])
+    # a tag may itself be called row_mean
+    last = "row_mean" if "row_mean" not in {n.lower() for n in names.values()} else "row_mean#"
+    return wide.select("user_id", "movie_id", *[F.col(f"_{i}").alias(n) for i, n in enumerate(names.values())],
+                       mean.alias(last))
+
+
+def natural_join_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """mu + item + user for every training rating, joined on all columns the tables share."""
+    split, model = fitted_model(spark, data_dir)
+    items, users = model.item.select("movie_id", "item_bias"), model.user.select("user_id", "user_bias")
+    train = (split.train.select("user_id", "movie_id", "title")
+             .join(items, "movie_id").join(users, "user_id"))
+    joined = natural_join(natural_join(train, items), users)
+    return joined.select("user_id", "movie_id", "title", "item_bias", "user_bias", F.lit(model.mu).alias("mu"),
+                         (F.lit(model.mu) + F.col("item_bias") + F.col("user_bias")).alias("predicted_rating"))
 
 
 def prediction_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty hold-out ratings with half-star predictions, picked by md5 order."""
     split, model = fitted_model(spark, data_dir)
-    preds = model.predict(_holdout_input(split, with_title=True))
-    picked = (preds.withColumn("_h", hash_order_key("sample", "user_id", "movie_id"))
-              .orderBy("_h", "user_id", "movie_id").limit(20))
-    return picked.select("user_id", "movie_id", "title", "rating",
+    picked = (_holdout_input(split, with_title=True)
+              .orderBy(hash_order_key("sample", "user_id", "movie_id"), "user_id", "movie_id").limit(20))
+    return model.predict(picked).select("user_id", "movie_id", "title", "rating",
                          half_star("pred").alias("pred_half"))
 
 
@@ -262,10 +291,11 @@ def first_n_ratings(spark: SparkSession, data_dir: str, n: int = 1_000_000) -> D
 def snapshot_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved outer split with features, restored instead of rebuilt when present.
 
-    The snapshot lives in a folder named after the input folder; a run that
+    The snapshot lives in a folder named after the input files; a run that
     finds a completed snapshot returns it without touching ratings or movies.
     """
-    folder = job_dir(spark, "snapshot_splits", data_dir)
+    folder = job_dir(spark, "snapshot_splits", data_dir,
+                     *[list_files(spark, table_path(data_dir, t)) for t in ("ratings", "movies")])
     path = f"{folder}/split"
     if not table_exists(spark, path):
         save_split(spark, data_dir, folder)

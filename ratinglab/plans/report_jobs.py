@@ -17,7 +17,7 @@ def rating_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movie_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per movie: ratings, mean rating and first/last rating time."""
-    return reports.movie_rating_counts(featured_ratings(spark, data_dir))
+    return reports.movie_rating_counts(cleaned_ratings(spark, data_dir), read_movies(spark, data_dir))
 
 
 def user_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 # Version of the on-disk layout of saved job output.  It is part of every
 # folder name, so output written by an older layout is never picked up again.
-STORAGE_LAYOUT = "v6"
+STORAGE_LAYOUT = "v7"
 
 
 def input_key(*parts: object) -> str:
@@ -78,6 +78,55 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Name, size and modification time of the data files at ``path``, a file or a folder.
+
+    Asks the file system that the path belongs to, so it works for any URI
+    Spark can read.  Raises FileNotFoundError if there is nothing.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        raise FileNotFoundError(path)
+    found, files = fs.listFiles(hpath, True), []
+    while found.hasNext():
+        status = found.next()
+        name = status.getPath().getName()
+        if not name.startswith(("_", ".")):
+            files.append((name, int(status.getLen()), int(status.getModificationTime())))
+    return sorted(files)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder on its own file system; raises FileNotFoundError if missing."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        raise FileNotFoundError(path)
+    return bool(fs.getFileStatus(hpath).isDirectory())
+
+
+def resumable_dir(spark: SparkSession, job: str, fixed: list[str], growing: str) -> str:
+    """Folder for a job that resumes where it stopped.
+
+    It stays the same while the ``fixed`` inputs are unchanged and ``growing``
+    only gains files.  If a file that an earlier run may have read is changed
+    or gone, the job starts over in a new folder.
+    """
+    base = job_dir(spark, job, growing, *[list_files(spark, p) for p in fixed])
+    now = list_files(spark, growing)
+    seen = load_table(spark, f"{base}/inputs").collect() if table_exists(spark, f"{base}/inputs") else []
+    if seen and {tuple(r)[:3] for r in seen} <= set(now):
+        run = seen[0]["run"]
+    else:
+        run = uuid.uuid4().hex[:12]
+    if not seen or {tuple(r) for r in seen} != {(*f, run) for f in now}:
+        rows = spark.createDataFrame([(*f, run) for f in now], "name string, size long, modified long, run string")
+        save_table(rows.coalesce(1), f"{base}/inputs")
+    return f"{base}/run-{run}"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -12,6 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ratinglab.sources.storage import is_folder
+
 RATINGS_SCHEMA = T.StructType([
     T.StructField("user_id", T.LongType()),
     T.StructField("movie_id", T.LongType()),
@@ -77,11 +79,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
 
     A file source watches a directory, so the stream lists ``data_dir`` and keeps
     only files named like the table (a plain file or a folder of part files).
+    Raises FileNotFoundError if the table is missing.
     """
     path = table_path(data_dir, name)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)

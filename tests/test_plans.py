@@ -36,16 +36,17 @@ def assert_relational(plan: str):
         assert "movie_id" not in window and "user_id" not in window, window
 
 
-def test_fit_and_predict_plans(split):
+def test_fit_and_predict_plans(split, scratch_dir):
     train = split.where("part = 'train'")
     model = M.fit(train)
     for df in [model.item, model.user, model.user_tag, model.age]:
         assert_relational(physical(df))
+    model = model.save(scratch_dir + "/model")
     scored = model.predict(split.where("part = 'holdout'").select("user_id", "movie_id", "rating",
                                                                   "genres", "age_bucket"))
     plan = physical(scored)
     assert_relational(plan)
-    assert "Generate explode" in plan
+    assert "Generate" not in plan
 
 
 def test_split_reads_only_needed_columns(spark, data_root):
