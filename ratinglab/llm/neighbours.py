@@ -33,8 +33,8 @@ BLOCK_QUERIES = 2_000
 def _nearest(queries: np.ndarray, points: np.ndarray, k: int, own: int = -1) -> np.ndarray:
     """Positions of each query's k nearest points; queries are points[own:...] and leave themselves out."""
     found = []
-    for start in range(0, len(queries), 512):
-        near = queries[start:start + 512] @ points.T
+    for start in range(0, len(queries), 128):
+        near = queries[start:start + 128] @ points.T
         if own >= 0:
             near[np.arange(len(near)), own + start + np.arange(len(near))] = -np.inf
         found.append(np.argpartition(-near, min(k, near.shape[1] - 1), axis=1)[:, :k])
