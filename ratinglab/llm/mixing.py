@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ratinglab.llm.tables import running_total, saved
+from ratinglab.llm.tables import saved
 
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
@@ -90,6 +90,54 @@ def slot_schedule(targets: DataFrame) -> DataFrame:
                     F.lit(block).cast("long").alias("block_words")))
 
 
+def source_stream(keyed: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each source's shuffled word stream: every document with ``before``, the words before it.
+
+    Also adds the source's size and target, and numbers the rows of each hash
+    range, so that (source_key, part, row) names a row even where ids repeat.
+    A source may hold most of the table, so no window or join is dealt by it.
+    """
+    keyed = keyed.withColumn("part", F.shiftright("_order", 54))
+    parts = keyed.groupBy("source_key", "part").agg(F.sum("size").alias("words"))
+    earlier = Window.partitionBy("source_key").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.join(targets.drop("source"), "source_key").select(
+        "source_key", "part", "source_size", "target",
+        F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("_earlier"))
+    inside = Window.partitionBy("source_key", "part").orderBy("_order", "doc_id", "size")
+    return (keyed.withColumn("row", F.row_number().over(inside))
+            .withColumn("_inside", F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
+            .join(parts, ["source_key", "part"])
+            .withColumn("before", F.col("_earlier") + F.col("_inside") - F.col("size"))
+            .drop("_order", "_earlier", "_inside"))
+
+
+def fill_slots(stream: DataFrame, slots: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFrame:
+    """The mix itself: which words of which document stand in each slot.
+
+    The n-th slot of a source takes the n-th block of its stream, which
+    starts over at its end, ``max_repeats`` times at most.  Returns the rows
+    of ``stream`` with ``slot``, ``from_word`` (from 0) and ``words``, one for
+    each slot that a document reaches; documents that reach none come once,
+    with a null slot and no words.
+    """
+    block = slots.agg(F.max("block_words")).first()[0] or 1
+    start = F.col("_round") * F.col("source_size") + F.col("before")
+    # The schedule may give a source a few slots more than its target.
+    rounds = F.least(F.lit(max_repeats), F.ceil((F.col("target") + 20 * block) / F.col("source_size")))
+    reached = (stream.withColumn("_round", F.explode(F.when(F.col("size") > 0, F.sequence(F.lit(0), rounds - 1))
+                                                     .otherwise(F.array(F.lit(0).cast("long")))))
+               .withColumn("_start", start)
+               .withColumn("turn", F.explode(F.when(F.col("size") > 0, F.sequence(
+                   F.floor(F.col("_start") / block), F.floor((F.col("_start") + F.col("size") - 1) / block)))
+                   .otherwise(F.array(F.lit(-1).cast("long"))))))
+    first = F.greatest(F.col("_start"), F.col("turn") * block)
+    last = F.least(F.col("_start") + F.col("size"), (F.col("turn") + 1) * block)
+    return (reached.join(slots.select("source_key", "turn", "slot"), ["source_key", "turn"], "left")
+            .withColumn("from_word", F.when(F.col("slot").isNotNull(), first - F.col("_start")))
+            .withColumn("words", F.when(F.col("slot").isNotNull(), last - first).otherwise(0))
+            .drop("_round", "_start", "turn"))
+
+
 def mix_sources(docs: DataFrame, weights=WEIGHTS, max_repeats: int = MAX_REPEATS,
                 seed: int = 7) -> DataFrame:
     """How many words the mix takes of each document, repeats counted.
@@ -105,15 +153,7 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, max_repeats: int = MAX_REPEATS
         F.xxhash64(F.lit(seed), "doc_id").alias("_order")), "mix-sizes")
     sizes = keyed.groupBy("source_key", "source").agg(F.sum("size").alias("source_size"))
     targets = saved(source_targets(sizes, weights, max_repeats), "mix-targets")
-    # Blocks are handed out in turn, so a source's last turn tells how far its stream is read.
-    taken = (slot_schedule(targets).groupBy("source_key")
-             .agg(((F.max("turn") + 1) * F.max("block_words")).alias("read")))
-    plan = (targets.join(taken, "source_key", "left")
-            .select("source_key", "source_size", "target", F.least(
-                F.coalesce("read", F.lit(0)), F.col("source_size") * max_repeats).alias("read")))
-    stream = running_total(keyed, "source_key", "_order", ["doc_id"], "size")
-    rounds = F.when(F.col("source_size") > 0, F.floor(F.col("read") / F.col("source_size"))).otherwise(0)
-    rest = F.col("read") - rounds * F.col("source_size") - F.col("before")
-    return stream.join(plan, "source_key").select(
-        "doc_id", "source", "size", "source_size", "target",
-        (rounds * F.col("size") + F.greatest(F.lit(0), F.least("size", rest))).cast("long").alias("taken"))
+    mix = fill_slots(source_stream(keyed, targets), slot_schedule(targets), max_repeats)
+    return (mix.groupBy("source_key", "part", "row", "doc_id", "source", "size", "source_size", "target")
+            .agg(F.sum("words").cast("long").alias("taken"))
+            .select("doc_id", "source", "size", "source_size", "target", "taken"))
