@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratinglab.llm.tables import saved
+from ratinglab.llm.tables import saved, saved_compactly
 
 DISCOUNTED = 5             # counts up to this one are discounted
 SMOOTHING = 0.1
@@ -213,7 +213,7 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     texts = int(common_counts[np.searchsorted(common, END)])
 
     buckets = max(1, -(-tokens // BUCKET_TOKENS))
-    sums = saved(rows.mapInArrow(_entries(common, buckets), _ENTRIES).groupBy("bucket")
+    sums = saved_compactly(rows.mapInArrow(_entries(common, buckets), _ENTRIES).groupBy("bucket")
                  .applyInArrow(_bucket_sums(common, common_counts), _SUMS), "pair-sums")
     totals = sums.where("kind = 3").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in [*_COUNTS, "known"]]).first()
     words = totals["known"] + int((common_counts > 0).sum())

@@ -22,6 +22,13 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return save_table(df, job_dir(df.sparkSession, f"llm/{name}", fresh=True))
 
 
+def saved_compactly(df: DataFrame, name: str) -> DataFrame:
+    """As ``saved``, for large tables of sorted numbers: they are stored as differences and packed harder."""
+    path = job_dir(df.sparkSession, f"llm/{name}", fresh=True)
+    df.write.options(**{"compression": "zstd", "parquet.writer.version": "v2"}).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def running_total(df: DataFrame, group: str, order: str, tie: list[str], value: str,
                   bits: int = 10) -> DataFrame:
     """Add ``before``: the sum of ``value`` over the group's earlier rows.
