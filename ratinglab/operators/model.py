@@ -22,15 +22,15 @@ scoring, the padded form is ``(age_bias + S) / (k + 1)`` if the age bucket
 is known, ``S / k`` otherwise, and 0 with nothing known; the plain form is
 ``S / k`` or 0.
 
-The model never pivots: tag effects stay in long form at (user, tag) grain
-and the blend is a grouped sum and count.
+The model never pivots: tag effects are kept in long form at (user, tag)
+grain.  To blend them, each user's effects are gathered in one map, so a rating
+meets its user effect and all its tag effects in a single join by user.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,6 +95,34 @@ def score_blend(blend: str, age_bias: Column, s: Column, k: Column) -> Column:
     raise ValueError(f"unknown blend {blend!r}; expected one of {SCORE_BLENDS}")
 
 
+def users_with_tags(user: DataFrame, user_tag: DataFrame) -> DataFrame:
+    """One row per user: user_bias and ``_tags``, a map from tag to the user's tag effect.
+
+    The map is no larger than the genre vocabulary.
+    """
+    maps = user_tag.groupBy("user_id").agg(
+        F.map_from_entries(F.collect_list(F.struct(_map_key(F.col("tag")), "tag_bias"))).alias("_tags"))
+    return user.select("user_id", "user_bias").join(maps, "user_id", "left")
+
+
+def _map_key(tag: Column) -> Column:
+    """A map key for a tag; map keys cannot be null, so a null tag gets a name no tag has."""
+    return F.coalesce(F.concat(F.lit("="), tag), F.lit("null"))
+
+
+def with_tag_sums(df: DataFrame) -> DataFrame:
+    """Replace ``genres`` and ``_tags`` by S and k (``_s``, ``_k``) over the row's known tag effects.
+
+    S is null where no tag is known.
+    """
+    keep = [c for c in df.columns if c not in ("genres", "_tags")]
+    tags = F.coalesce(split_tags("genres"), F.array(F.lit(None).cast("string")))
+    known = F.array_compact(F.transform(tags, lambda t: F.try_element_at("_tags", _map_key(t))))
+    total = F.aggregate("_known", F.lit(0.0), lambda s, x: s + x)
+    return (df.select(*keep, F.coalesce(known, F.array().cast("array<double>")).alias("_known"))
+            .select(*keep, F.when(F.size("_known") > 0, total).alias("_s"), F.size("_known").alias("_k")))
+
+
 def global_mean(train: DataFrame) -> tuple[int, float]:
     """(row count, mean rating) of the training rows; a single small job."""
     row = train.agg(F.count("*").alias("rows"), F.avg("rating").alias("mu")).first()
@@ -116,47 +144,26 @@ class BiasModel:
     # -- scoring -----------------------------------------------------------------
 
     def attach_biases(self, df: DataFrame) -> DataFrame:
-        """Left-join item, user and age effects (null when unknown)."""
+        """Left-join item, user and age effects (null when unknown) and the user's tag effects."""
         out = df.join(self.item.select("movie_id", "item_bias"), "movie_id", "left")
-        out = out.join(self.user.select("user_id", "user_bias"), "user_id", "left")
+        out = out.join(users_with_tags(self.user, self.user_tag), "user_id", "left")
         return age_key_join(out, self.age.select("age_bucket", "age_bias"))
 
-    def tag_sums(self, df: DataFrame, carry: list[str],
-                 keys: tuple[str, ...] = ("user_id", "movie_id")) -> DataFrame:
-        """Per row of ``df``: S and k over its tags with a known (user, tag)
-        effect, plus the ``keys`` and ``carry`` columns.
+    def tag_sums(self, df: DataFrame) -> DataFrame:
+        """``df`` with S and k over each row's known tag effects in place of ``genres``."""
+        users = users_with_tags(self.user, self.user_tag).drop("user_bias")
+        return with_tag_sums(df.join(users, "user_id", "left"))
 
-        A user's effects are one map from tag to effect, no larger than the
-        genre vocabulary, so a single join by user serves all tags of a row.
-        """
-        name = lambda tag: F.coalesce(F.concat(F.lit("="), tag), F.lit("null"))
-        effects = (self.user_tag.groupBy("user_id")
-                   .agg(F.map_from_entries(F.collect_list(F.struct(name(F.col("tag")), "tag_bias"))).alias("_tags")))
-        tags = F.coalesce(split_tags("genres"), F.array(F.lit(None).cast("string")))
-        known = F.array_compact(F.transform(tags, lambda t: F.try_element_at("_tags", name(t))))
-        keep = list(dict.fromkeys([*keys, "user_id", *carry]))
-        return (df.join(effects, "user_id", "left")
-                .select(*keep, F.coalesce(known, F.array().cast("array<double>")).alias("_known"))
-                .select(*keep, F.when(F.size("_known") > 0, F.aggregate("_known", F.lit(0.0), lambda s, x: s + x)).alias("_s"),
-                        F.size("_known").alias("_k")))
-
-    def predict(self, df: DataFrame, blend: str = "padded",
-                keys: tuple[str, ...] = ("user_id", "movie_id")) -> DataFrame:
-        """Score rows of (user_id, movie_id, rating, genres, age_bucket, ...).
+    def predict(self, df: DataFrame, blend: str = "padded") -> DataFrame:
+        """Score rows of (user_id, movie_id, genres, age_bucket, ...).
 
         Adds item_bias, user_bias, user_tag_bias, age_bias (0 when unknown)
         and pred = mu + all four; pred is not clamped to the star scale.
-        ``keys`` must identify rows of ``df``; by default (user_id, movie_id).
         """
         if blend not in SCORE_BLENDS:
             raise ValueError(f"unknown blend {blend!r}; expected one of {SCORE_BLENDS}")
-        base_cols = [c for c in df.columns if c != "genres"]
-        with_bias = self.attach_biases(df)
-        carry = base_cols + ["item_bias", "user_bias", "age_bias"]
-        summed = self.tag_sums(with_bias, carry, keys)
-        blend_col = score_blend(blend, F.col("age_bias"), F.col("_s"), F.col("_k"))
-        out = (summed
-               .withColumn("user_tag_bias", blend_col)
+        out = (with_tag_sums(self.attach_biases(df))
+               .withColumn("user_tag_bias", score_blend(blend, F.col("age_bias"), F.col("_s"), F.col("_k")))
                .withColumn("item_bias", F.coalesce("item_bias", F.lit(0.0)))
                .withColumn("user_bias", F.coalesce("user_bias", F.lit(0.0)))
                .withColumn("age_bias", F.coalesce("age_bias", F.lit(0.0))))
@@ -253,32 +260,23 @@ def fit_item_user(train: DataFrame, mu: float, lam_item: float, lam_user: float,
     return item, user
 
 
-def train_tag_rows(train: DataFrame, mu: float, item: DataFrame, user: DataFrame) -> DataFrame:
-    """One row per (training rating, tag) with the item-and-user residual ``_r2``."""
-    with_bias = (train.join(item.select("movie_id", "item_bias"), "movie_id")
-                 .join(user.select("user_id", "user_bias"), "user_id"))
-    tags = explode_tags(with_bias, ["user_id", "movie_id", "rating", "age_bucket",
-                                    "item_bias", "user_bias"])
-    return tags.withColumn("_r2", F.col("rating") - F.lit(mu) - F.col("item_bias") - F.col("user_bias"))
-
-
-def fit_user_tag(tag_rows: DataFrame, lam: float) -> DataFrame:
+def fit_user_tag(train: DataFrame, mu: float, item: DataFrame, user: DataFrame, lam: float) -> DataFrame:
     """(user_id, tag) effects; a rating counts its full residual under each tag."""
-    return shrunk_mean(tag_rows, ["user_id", "tag"], F.col("_r2"), lam, "tag_bias")
+    biased = (train.join(item.select("movie_id", "item_bias"), "movie_id")
+              .join(user.select("user_id", "user_bias"), "user_id"))
+    residual = F.col("rating") - F.lit(mu) - F.col("item_bias") - F.col("user_bias")
+    tags = explode_tags(biased.withColumn("_r2", residual), ["user_id", "_r2"])
+    return shrunk_mean(tags, ["user_id", "tag"], F.col("_r2"), lam, "tag_bias")
 
 
-def train_blend_rows(tag_rows: DataFrame, user_tag: DataFrame, blend: str) -> DataFrame:
-    """Per training rating: k, S and the fit-side blend ``user_tag_bias``."""
-    joined = tag_key_join(tag_rows, user_tag.select("user_id", "tag", "tag_bias"), "inner")
-    per_rating = (joined.groupBy("user_id", "movie_id")
-                  .agg(F.any_value("rating").alias("rating"),
-                       F.any_value("age_bucket").alias("age_bucket"),
-                       F.any_value("item_bias").alias("item_bias"),
-                       F.any_value("user_bias").alias("user_bias"),
-                       F.count("*").cast("int").alias("k"),
-                       F.sum("tag_bias").alias("S")))
-    return per_rating.withColumn("user_tag_bias",
-                                 fit_blend(blend, F.col("user_bias"), F.col("S"), F.col("k")))
+def train_blend_rows(train: DataFrame, item: DataFrame, user: DataFrame, user_tag: DataFrame,
+                     blend: str) -> DataFrame:
+    """Per training rating: its biases, k, S and the fit-side blend ``user_tag_bias``."""
+    rows = (train.select("user_id", "movie_id", "rating", "genres", "age_bucket")
+            .join(item.select("movie_id", "item_bias"), "movie_id")
+            .join(users_with_tags(user, user_tag), "user_id"))
+    summed = with_tag_sums(rows).withColumnsRenamed({"_s": "S", "_k": "k"})
+    return summed.withColumn("user_tag_bias", fit_blend(blend, F.col("user_bias"), F.col("S"), F.col("k")))
 
 
 def fit_age(blended: DataFrame, mu: float, lam: float) -> DataFrame:
@@ -299,23 +297,15 @@ def fit(train: DataFrame, penalties: dict | None = None, blend: str = "padded",
     pen.update(penalties or {})
     rows, mu = mu_rows if mu_rows is not None else global_mean(train)
     item, user = fit_item_user(train, mu, pen["item"], pen["user"], sink)
-    tag_rows = train_tag_rows(train, mu, item, user)
-    if sink:
-        # Read twice below (tag effects, then the blend); kept for this fit only,
-        # since both results are written before it is released.
-        tag_rows = tag_rows.persist(StorageLevel.MEMORY_AND_DISK)
-    user_tag = _stage(fit_user_tag(tag_rows, pen["user_tag"]), sink, "user_tag")
-    blended = train_blend_rows(tag_rows, user_tag, blend)
+    user_tag = _stage(fit_user_tag(train, mu, item, user, pen["user_tag"]), sink, "user_tag")
+    blended = train_blend_rows(train, item, user, user_tag, blend)
     age = _stage(fit_age(blended, mu, pen["age"]), sink, "age")
-    if sink:
-        tag_rows.unpersist()
     return BiasModel(mu, rows, item, user, user_tag, age, pen)
 
 
 def fitted_train_predictions(train: DataFrame, model: BiasModel, blend: str = "padded_with_mean") -> DataFrame:
     """In-sample predictions of the training rows with a fit-side blend."""
-    tag_rows = train_tag_rows(train, model.mu, model.item, model.user)
-    blended = train_blend_rows(tag_rows, model.user_tag, blend)
+    blended = train_blend_rows(train, model.item, model.user, model.user_tag, blend)
     with_age = age_key_join(blended, model.age.select("age_bucket", "age_bias"))
     pred = (F.lit(model.mu) + F.col("item_bias") + F.col("user_bias") + F.col("user_tag_bias")
             + F.coalesce("age_bias", F.lit(0.0)))

@@ -226,31 +226,50 @@ def tuning_split(train: DataFrame, seed: int = 2, share: float = 0.1,
     return kept.withColumn("part", part).drop("_any_unseen", "is_holdout", "stratum")
 
 
-def first_n(df: DataFrame, n: int, keys: list[str], partitions: int | None = None) -> DataFrame:
-    """The first ``n`` rows in ascending ``keys`` order (keys unique), or all.
-
-    Rows are range-partitioned on the keys and saved with ``checkpoint()`` so
-    the partition of every row is fixed.  Counting rows per partition (one row
-    per partition) gives each partition's offset; whole partitions before the
-    cut are kept as they are and only the partition holding the cut is ranked.
-    No task ever sees more than one partition's rows.
+def first_n(df: DataFrame, n: int, keys: list[str], bins: int = 10_000) -> DataFrame:
+    """The first ``n`` rows in ascending ``keys`` order, or all if there are fewer.
+
+    The keys are whole numbers, never null and together unique.  The n-th row's
+    keys are found by counting, so the result is a filter on ``df``: nothing is
+    shuffled, sorted or ranked.
     """
-    spark = df.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(parts, *keys)
-              .withColumn("_part", F.spark_partition_id())
-              .checkpoint(eager=True))
-    sizes = ranged.groupBy("_part").agg(F.count("*").alias("_size"))
-    in_order = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = sizes.withColumn("_end", F.sum("_size").over(in_order))
-    placed = ranged.join(F.broadcast(offsets), "_part")
-    whole = placed.where(F.col("_end") <= n)
-    cut = placed.where((F.col("_end") > n) & (F.col("_end") - F.col("_size") < n))
-    rank = F.row_number().over(Window.partitionBy("_part").orderBy(*keys))
-    partial = (cut.withColumn("_rank", rank)
-               .where(F.col("_rank") <= F.lit(n) - (F.col("_end") - F.col("_size")))
-               .drop("_rank"))
-    return whole.unionByName(partial).drop("_part", "_size", "_end")
+    if n <= 0:
+        return df.where(F.lit(False))
+    last = _nth_keys(df.select(*keys), n, keys, bins)
+    if last is None:
+        return df
+    upto, same = F.lit(False), F.lit(True)
+    for i, (key, value) in enumerate(zip(keys, last)):
+        below = F.col(key) <= value if i == len(keys) - 1 else F.col(key) < value
+        upto, same = upto | (same & below), same & (F.col(key) == value)
+    return df.where(upto)
+
+
+def _nth_keys(rows: DataFrame, n: int, keys: list[str], bins: int) -> list[int] | None:
+    """The keys of the n-th row in ``keys`` order; None if there are no more than n rows.
+
+    Key by key, the range that holds the n-th row is cut into ``bins`` equal
+    parts and the rows of each part are counted, until one value is left.  The
+    driver sees one count per part.
+    """
+    found = []
+    for key in keys:
+        size, low, high = rows.agg(F.count("*"), F.min(key), F.max(key)).first()
+        if not found and size <= n:
+            return None
+        while low < high:
+            width = (high - low) // bins + 1
+            part = F.call_function("div", F.col(key).cast("decimal(20,0)") - F.lit(low), F.lit(width))
+            counts = (rows.where(F.col(key).between(low, high))
+                      .groupBy(part.alias("part")).count().orderBy("part").collect())
+            for at, count in counts:
+                if n <= count:
+                    break
+                n -= count
+            low, high = low + at * width, min(high, low + (at + 1) * width - 1)
+        found.append(low)
+        rows = rows.where(F.col(key) == low)  # n now counts within these
+    return found
 
 
 def hash_sample(df: DataFrame, n: int, seed: int | str, keys: list[str]) -> DataFrame:

@@ -14,8 +14,7 @@ from ratinglab.operators.features import explode_tags
 from ratinglab.operators.relational import natural_join, row_mean
 from ratinglab.operators.splitting import collect_cuts, first_n, stratum_expr
 from ratinglab.plans.inputs import SplitTables, save_split
-from ratinglab.sources.storage import (ensure_checkpoint_dir, job_dir, list_files, save_table,
-                                       table_exists)
+from ratinglab.sources.storage import job_dir, list_files, save_table, table_exists
 from ratinglab.sources.tables import read_movies, table_path
 
 PREDICTION_COLUMNS = ["user_id", "movie_id", "rating", "item_bias", "user_bias",
@@ -60,27 +59,25 @@ def user_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return user
 
 
-def _tag_stage(spark: SparkSession, data_dir: str):
+def _tag_stage(spark: SparkSession, data_dir: str) -> tuple[SplitTables, DataFrame, DataFrame, DataFrame]:
+    """The split, and its saved item and user effects with the user-tag effects fitted on them."""
     split = _split(spark, data_dir)
     rows, mu = split.train_mean or M.global_mean(split.train)
     pen = M.DEFAULT_PENALTIES
     item, user = M.fit_item_user(split.train, mu, pen["item"], pen["user"], sink=f"{split.folder}/fit")
-    tag_rows = M.train_tag_rows(split.train, mu, item, user)
-    return split, mu, tag_rows
+    return split, item, user, M.fit_user_tag(split.train, mu, item, user, pen["user_tag"])
 
 
 def user_tag_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (user, tag): n tag rows and tag_bias, penalty 15; null tag is a group."""
-    _, _, tag_rows = _tag_stage(spark, data_dir)
-    return M.fit_user_tag(tag_rows, M.DEFAULT_PENALTIES["user_tag"])
+    return _tag_stage(spark, data_dir)[-1]
 
 
 def user_tag_blend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per training rating: k, the padded blend and the plain-mean blend."""
-    split, _, tag_rows = _tag_stage(spark, data_dir)
-    user_tag = save_table(M.fit_user_tag(tag_rows, M.DEFAULT_PENALTIES["user_tag"]),
-                          f"{split.folder}/fit/user_tag")
-    blended = M.train_blend_rows(tag_rows, user_tag, "padded")
+    split, item, user, user_tag = _tag_stage(spark, data_dir)
+    user_tag = save_table(user_tag, f"{split.folder}/fit/user_tag")
+    blended = M.train_blend_rows(split.train, item, user, user_tag, "padded")
     return blended.select("user_id", "movie_id", "k", "user_tag_bias",
                           (F.col("S") / F.col("k")).alias("user_tag_bias_clean"))
 
@@ -190,7 +187,7 @@ def round_half_star(spark: SparkSession, data_dir: str) -> DataFrame:
 def mean_tag_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hold-out rating: plain mean of the user's known genre effects."""
     split, model = fitted_model(spark, data_dir)
-    sums = model.tag_sums(split.holdout.select("user_id", "movie_id", "genres"), [])
+    sums = model.tag_sums(split.holdout.select("user_id", "movie_id", "genres"))
     return sums.select("user_id", "movie_id", F.col("_k").alias("k"),
                        F.when(F.col("_k") > 0, F.col("_s") / F.col("_k")).alias("mean_tag_bias"))
 
@@ -282,7 +279,6 @@ def top_movies_shrunk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_n_ratings(spark: SparkSession, data_dir: str, n: int = 1_000_000) -> DataFrame:
     """The first n outer-train ratings in (user_id, movie_id) order."""
-    ensure_checkpoint_dir(spark)
     split = _split(spark, data_dir)
     cols = ["user_id", "movie_id", "rating", "ts", "genres", "age_bucket"]
     return first_n(split.train.select(*cols), n, ["user_id", "movie_id"])

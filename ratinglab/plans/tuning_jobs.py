@@ -13,7 +13,7 @@ from ratinglab.operators.splitting import first_n
 from ratinglab.operators.splitting import tuning_split as inner_tuning_split
 from ratinglab.operators.tuning import PenaltyTuner, grid_frame, single_key_sweeps
 from ratinglab.plans.inputs import HOLDOUT_SHARE, INNER_SEED, SplitTables, save_split
-from ratinglab.sources.storage import ensure_checkpoint_dir, save_table
+from ratinglab.sources.storage import save_table
 
 INNER_COLUMNS = ["user_id", "movie_id", "rating", "genres", "age_bucket"]
 
@@ -62,7 +62,6 @@ def _curve_frame(tuner: PenaltyTuner, stage: str) -> DataFrame:
 def tune_item_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Penalty curve of the movie effect on the inner test rows."""
     split, inner = _inner(spark, data_dir)
-    ti, te = inner.ti, inner.te
     tuner = inner.tuner(sink=f"{split.folder}/tuning")
     tuner.item_curve()
     return _curve_frame(tuner, "item")
@@ -71,7 +70,6 @@ def tune_item_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_user_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Penalty curve of the user effect, movie effect at its best penalty."""
     split, inner = _inner(spark, data_dir)
-    ti, te = inner.ti, inner.te
     tuner = inner.tuner(sink=f"{split.folder}/tuning")
     tuner.item_curve()
     tuner.user_curve()
@@ -81,7 +79,6 @@ def tune_user_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_user_tag_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Penalty curve of the user-genre effect, scored per (rating, tag) row."""
     split, inner = _inner(spark, data_dir)
-    ti, te = inner.ti, inner.te
     tuner = inner.tuner(sink=f"{split.folder}/tuning")
     tuner.item_curve()
     tuner.user_curve()
@@ -92,7 +89,6 @@ def tune_user_tag_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_age_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Penalty curve of the age-bucket effect, scoring the full model."""
     split, inner = _inner(spark, data_dir)
-    ti, te = inner.ti, inner.te
     tuner = inner.tuner(sink=f"{split.folder}/tuning")
     tuner.run()
     return _curve_frame(tuner, "age")
@@ -100,7 +96,6 @@ def tune_age_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _tuned(spark: SparkSession, data_dir: str) -> tuple[SplitTables, PenaltyTuner]:
     split, inner = _inner(spark, data_dir)
-    ti, te = inner.ti, inner.te
     tuner = inner.tuner(sink=f"{split.folder}/tuning")
     tuner.run()
     save_table(tuner.curves_frame(), f"{split.folder}/tuning/curves")
@@ -134,13 +129,12 @@ def metric_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune, refit on inner train, report train and test RMSE; save ten large errors."""
     split, inner = _inner(spark, data_dir)
-    ti, te = inner.ti, inner.te
     tuner = inner.tuner(sink=f"{split.folder}/tuning")
     pen = tuner.run()
     save_table(tuner.curves_frame(), f"{split.folder}/tuning/curves")
-    model = M.fit(ti, pen, blend="padded_with_mean", sink=f"{split.folder}/tuning/model")
-    train_pred = M.fitted_train_predictions(ti, model, "padded_with_mean")
-    test_pred = save_table(model.predict(te.drop("part")), f"{split.folder}/tuning/test_predictions")
+    model = M.fit(inner.ti, pen, blend="padded_with_mean", sink=f"{split.folder}/tuning/model")
+    train_pred = M.fitted_train_predictions(inner.ti, model, "padded_with_mean")
+    test_pred = save_table(model.predict(inner.te.drop("part")), f"{split.folder}/tuning/test_predictions")
     err = F.col("rating") - F.col("pred")
     large = (test_pred.where(F.abs(err) > 1).orderBy("user_id", "movie_id").limit(10)
              .select("user_id", "movie_id", "rating", "pred", err.alias("error")))
@@ -156,7 +150,6 @@ def tune_and_refit(spark: SparkSession, data_dir: str,
                    subset_rows: int = TUNING_SUBSET_ROWS) -> DataFrame:
     """Tune on the first ``subset_rows`` training ratings, refit on all of
     train with the chosen penalties and score the outer hold-out."""
-    ensure_checkpoint_dir(spark)
     split = save_split(spark, data_dir)
     subset = save_table(first_n(split.train.drop("part"), subset_rows, ["user_id", "movie_id"]),
                         f"{split.folder}/tuning/subset")
@@ -191,10 +184,17 @@ def sampled_penalty_sweep(spark: SparkSession, data_dir: str,
     test rows whose groups the sample still covers.  Columns: stage, lam,
     rows, rmse, is_best, sample_share.
     """
-    _, inner = _inner(spark, data_dir)
-    ti, te = inner.ti, inner.te
+    split, inner = _inner(spark, data_dir)
     prefix = F.conv(F.substring(hash_order_key(seed, "user_id", "movie_id"), 1, 8), 16, 10).cast("long")
-    sample = ti.where(prefix < F.lit(int(round(share * 16 ** 8))))
-    tuner = PenaltyTuner(sample, te)
+    sample = inner.ti.where(prefix < F.lit(int(round(share * 16 ** 8))))
+    tuner = PenaltyTuner(sample, inner.te, sink=f"{split.folder}/sampled_tuning")
     tuner.run()
     return tuner.curves_frame().withColumn("sample_share", F.lit(float(share)))
+
+
+def sampled_penalty_sweep_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sampled sweep with every inner-train row in its sample.
+
+    These are the exact curves, to judge how far a smaller share strays.
+    """
+    return sampled_penalty_sweep(spark, data_dir, share=1.0).select("stage", "lam", "rows", "rmse")

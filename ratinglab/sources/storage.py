@@ -23,12 +23,6 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/") + "/ratinglab"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``DataFrame.checkpoint`` at the shared folder if it has no target yet."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(work_root(spark) + "/checkpoints")
-
-
 # Version of the on-disk layout of saved job output.  It is part of every
 # folder name, so output written by an older layout is never picked up again.
 STORAGE_LAYOUT = "v7"

@@ -77,13 +77,22 @@ def test_grouped_sweeps_match_single_sweeps(spark, features):
 def test_first_n_matches_sorted_prefix(spark, features):
     keys = ["user_id", "movie_id"]
     total = features.count()
-    for n in [0, 1, 777, 10 ** 9]:
-        got = first_n(features.select(*keys), n, keys, partitions=7)
+    for n, bins in [(0, 7), (1, 7), (777, 7), (778, 10_000), (total - 1, 3), (total, 7), (10 ** 9, 7)]:
+        got = first_n(features.select(*keys), n, keys, bins)
         want = features.select(*keys).orderBy(*keys).limit(min(n, total))
         assert got.count() == want.count()
         assert got.exceptAll(want).count() == 0
 
 
+def test_first_n_with_one_busy_user_and_distant_ids(spark):
+    rows = [(-(2 ** 63), 5)] + [(7, m) for m in range(0, 3000, 3)] + [(2 ** 63 - 1, 2 ** 62), (2 ** 63 - 1, 2 ** 62 + 1)]
+    df = spark.createDataFrame(rows, "user_id long, movie_id long")
+    for n in [1, 2, 500, 1001, 1002]:
+        got = first_n(df, n, ["user_id", "movie_id"])
+        assert sorted(map(tuple, got.collect())) == sorted(rows)[:n]
+    assert "Exchange" not in got._jdf.queryExecution().executedPlan().toString()
+
+
 def test_approximate_aggregates_meet_their_bounds(spark, features):
     n = features.count()
     ranks = sorted(r["rating"] for r in features.select("rating").collect())
