@@ -13,7 +13,7 @@ from ratinglab.operators import model as M
 from ratinglab.operators.features import explode_tags
 from ratinglab.operators.relational import natural_join, row_mean
 from ratinglab.operators.splitting import collect_cuts, first_n, stratum_expr
-from ratinglab.plans.inputs import SplitTables, save_split
+from ratinglab.plans.inputs import SplitTables, featured_ratings, save_split
 from ratinglab.sources.storage import job_dir, list_files, save_table, table_exists
 from ratinglab.sources.tables import read_movies, table_path
 
@@ -178,6 +178,35 @@ def model_snapshot_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return restored.predict(holdout).select(*PREDICTION_COLUMNS)
 
 
+def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error in real use: each year's ratings predicted by a model of all earlier years.
+
+    One row per year but the first.  Ratings of new users, movies and age
+    buckets count too.  The years are fitted one after the other, each as a
+    distributed fit that reads only the years it needs.
+    """
+    folder = job_dir(spark, "yearly_backtest", data_dir, fresh=True)
+    columns = ["user_id", "movie_id", "rating", "genres", "age_bucket", "rating_year"]
+    rows = save_table(featured_ratings(spark, data_dir).select(*columns), f"{folder}/features",
+                      partition_by=["rating_year"])
+    # a user is new in the year of their first rating
+    per_user = (rows.groupBy("user_id", "rating_year").count()
+                .groupBy("user_id").agg(F.min(F.struct("rating_year", "count")).alias("_first")))
+    new = per_user.groupBy("_first.rating_year").agg(F.sum("_first.count").alias("new_user_rows"))
+    years = [r["rating_year"] for r in rows.select("rating_year").distinct().orderBy("rating_year").collect()]
+    errors = spark.createDataFrame([], "rating_year int, train_rows long, scored_rows long, rmse_mu double, rmse double")
+    for year in years[1:]:
+        model = M.fit(rows.where(F.col("rating_year") < year), sink=f"{folder}/model-{year}")
+        scored = model.predict(rows.where(F.col("rating_year") == year))
+        error = scored.agg(F.lit(year).alias("rating_year"), F.lit(model.rows).cast("long").alias("train_rows"),
+                           F.count("*").alias("scored_rows"), rmse("rating", F.lit(model.mu)).alias("rmse_mu"),
+                           rmse("rating", "pred").alias("rmse"))
+        errors = errors.unionByName(save_table(error, f"{folder}/error-{year}"))
+    return (errors.join(new, "rating_year", "left")
+            .select("rating_year", "train_rows", "scored_rows",
+                    F.coalesce("new_user_rows", F.lit(0)).alias("new_user_rows"), "rmse_mu", "rmse"))
+
+
 def round_half_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out predictions rounded to the nearest half star, ties to even."""
     preds = predict_holdout(spark, data_dir)

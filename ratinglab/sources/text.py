@@ -14,24 +14,23 @@ from pyspark.sql import functions as F
 from ratinglab.functions.parsing import parse_movie_line_columns, parse_rating_line_columns
 
 
-def read_rating_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Raw text lines of a ratings file, one row per line (column ``line``)."""
-    return spark.read.text(path).withColumnRenamed("value", "line")
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Raw text lines of a file or folder, one row per line (column ``line``)."""
+    return spark.read.schema("line string").text(path)
 
 
 def read_ratings_text(spark: SparkSession, path: str) -> DataFrame:
     """Parse a ``::`` ratings file into (user_id, movie_id, rating, ts).
 
-    Lines that do not parse are dropped here; use
-    :func:`ratinglab.operators.feed.parse_rating_lines` to see why.
+    Lines that do not parse are dropped here;
+    :func:`ratinglab.plans.feed_jobs.load_rating_files` keeps them with the reason.
     """
-    parsed = read_rating_lines(spark, path).select(*parse_rating_line_columns(F.col("line")))
+    parsed = read_lines(spark, path).select(*parse_rating_line_columns(F.col("line")))
     return (parsed.where(F.col("error").isNull())
             .select("user_id", "movie_id", "rating", "ts"))
 
 
 def read_movies_text(spark: SparkSession, path: str) -> DataFrame:
     """Parse a ``::`` movies file into (movie_id, title, genres)."""
-    lines = spark.read.text(path).withColumnRenamed("value", "line")
-    parsed = lines.select(*parse_movie_line_columns(F.col("line")))
+    parsed = read_lines(spark, path).select(*parse_movie_line_columns(F.col("line")))
     return parsed.where(F.col("error").isNull()).select("movie_id", "title", "genres")

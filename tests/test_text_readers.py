@@ -1,5 +1,6 @@
 """The ``::`` text readers give back what was written."""
 
+from ratinglab.plans.feed_jobs import load_rating_files
 from ratinglab.sources.text import read_movies_text, read_ratings_text
 
 
@@ -17,3 +18,20 @@ def test_roundtrip_text_files(spark, scratch_dir):
     assert got_movies[2] == (3, "Gamma, The (2001)", "Action|Drama|Sci-Fi")
     got_ratings = sorted(tuple(r) for r in read_ratings_text(spark, scratch_dir + "/ratings.dat").collect())
     assert got_ratings == [(1, 1, 5.0, 946684800), (1, 2, 3.0, 946684800), (2, 3, 2.5, 1104537600)]
+
+
+def test_load_keeps_every_line(spark, scratch_dir):
+    # Made-up lines: good ones, a repeated one, a movie without a catalogue line and broken ones.
+    ratings = ["1::1::5::946684800", "1::1::5::946684800", "2::9::2.5::1104537600", "", "x::1::5::946684800", "1::1::7::946684800"]
+    movies = ["1::Alpha (1995)::Drama", "1::Beta::Comedy", "no id::Gamma::Drama"]
+    for name, lines in [("ratings", ratings), ("movies", movies)]:
+        with open(f"{scratch_dir}/{name}.dat", "w") as f:
+            f.write("\n".join(lines) + "\n")
+    loaded = load_rating_files(spark, f"{scratch_dir}/ratings.dat", f"{scratch_dir}/movies.dat")
+    assert sorted(map(tuple, loaded.collect())) == [
+        (1, 1, 5.0, 946684800, "Alpha (1995)", "Drama"), (1, 1, 5.0, 946684800, "Alpha (1995)", "Drama"),
+        (2, 9, 2.5, 1104537600, None, None)]
+    folder = loaded.inputFiles()[0].rsplit("/ratings/", 1)[0]
+    rejected = {n: sorted(map(tuple, spark.read.parquet(f"{folder}/rejected_{n}").collect())) for n in ("ratings", "movies")}
+    assert rejected == {"ratings": [("", "empty"), ("1::1::7::946684800", "rating_range"), ("x::1::5::946684800", "bad_number")],
+                        "movies": [("no id::Gamma::Drama", "bad_id")]}
