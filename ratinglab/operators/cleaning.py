@@ -53,11 +53,11 @@ def validate_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     per_movie = ratings.groupBy("movie_id").agg(F.count("*").alias("rows"))
     unknown = (per_movie.join(movies.select("movie_id"), "movie_id", "left_anti")
                .agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("unknown_movie")))
-    distinct_rows = (ratings.groupBy("user_id", "movie_id", "rating", "ts").agg(F.lit(1).alias("_one"))
-                     .agg(F.count("*").alias("_distinct_rows")))
-    distinct_pairs = (ratings.groupBy("user_id", "movie_id").agg(F.lit(1).alias("_one"))
-                      .agg(F.count("*").alias("_distinct_pairs")))
-    wide = (per_row.crossJoin(unknown).crossJoin(distinct_rows).crossJoin(distinct_pairs)
+    # the distinct rows of each pair give both counts of repeats
+    distinct = (ratings.select("user_id", "movie_id", "rating", "ts").distinct()
+                .groupBy("user_id", "movie_id").agg(F.count("*").alias("rows"))
+                .agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("_distinct_rows"), F.count("*").alias("_distinct_pairs")))
+    wide = (per_row.crossJoin(unknown).crossJoin(distinct)
             .withColumn("exact_repeat", F.col("_rows") - F.col("_distinct_rows"))
             .withColumn("repeated_pair", F.col("_rows") - F.col("_distinct_pairs")))
     names = ["null_rating", "rating_out_of_scale", "null_ts", "ts_out_of_range",

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratinglab.operators import approx, reports, smoothing
 from ratinglab.operators.features import explode_tags
 from ratinglab.plans.inputs import cleaned_ratings, featured_ratings, save_split
+from ratinglab.sources.storage import job_dir, save_table
 from ratinglab.sources.tables import read_movies, read_ratings
 
 
@@ -41,8 +42,9 @@ def genre_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-line summary of the cleaned data."""
-    feats = featured_ratings(spark, data_dir)
+    """One-line summary of the cleaned data, which is saved first as every figure reads it."""
+    folder = job_dir(spark, "dataset_overview", data_dir, fresh=True)
+    feats = save_table(featured_ratings(spark, data_dir), f"{folder}/features")
     return reports.dataset_overview(feats, explode_tags(feats, ["user_id"]))
 
 
