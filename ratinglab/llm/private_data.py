@@ -17,7 +17,18 @@ EMAIL = rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-IBAN = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])"
+
+# Characters of an international account number by country, check digits and country included.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}
+_ACCOUNT = "|".join(rf"(?:{'|'.join(countries.split())})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}"
+                    for length, countries in IBAN_LENGTHS.items())
+# Only the country is consumed, so a number can start inside a candidate that its checksum rejects.
+IBAN = rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?=({_ACCOUNT})(?![A-Za-z0-9]))[A-Z]{{2}}"
 
 MIN_SCORE = 0.5
 CONTEXT_CHARS = 40
@@ -61,8 +72,9 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 
 def _find(text: Column, kind: str) -> Column:
     pattern, needed, confirmed, alone, words = KINDS[kind]
+    ahead = pattern == IBAN  # the hit is looked ahead at, and two characters of it are consumed
     pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
-                          F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hit"))
+                          F.regexp_extract_all(text, F.lit(pattern), F.lit(int(ahead))).alias("hit"))
     start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(SPANS).alias("spans"))
 
     def step(done: Column, piece: Column) -> Column:
@@ -73,7 +85,7 @@ def _find(text: Column, kind: str) -> Column:
         span = F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"),
                         piece["hit"].alias("text"), score.alias("score"))
         keep = piece["hit"].isNotNull() & confirmed(piece["hit"]) & (score >= MIN_SCORE)
-        return F.struct(end.cast("long").alias("at"),
+        return F.struct((begin + 2 if ahead else end).cast("long").alias("at"),
                         F.when(F.coalesce(keep, F.lit(False)), F.concat(done["spans"], F.array(span)))
                         .otherwise(done["spans"]).cast(SPANS).alias("spans"))
 

@@ -40,6 +40,19 @@ def test_plain_kinds_and_additions(documents):
     assert extra[-3:] == [["iban"], ["short_card"], []] and not any(extra[:-3])
 
 
+def test_account_numbers_end_where_their_country_says(documents):
+    # Published example numbers in invented sentences.
+    german, spaced, norwegian = "DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947"
+    texts = {f"{german} The next": [german], f"{spaced} BIC COBADEFF": [spaced], f"{german} 2024 bill": [german],
+             f"pay {norwegian} 12 or {german} {spaced} A": [norwegian, german, spaced], f"ES12 {spaced} X": [spaced],
+             f"{german}1 and {german[:-1]} 1x, {german[:-1]}1 No": []}
+    rows = find_private_data(documents(list(enumerate(texts)))).collect()
+    for row in rows:
+        text = list(texts)[row["doc_id"]]
+        spans = [s for s in row["found"] if s["kind"] == "iban"]
+        assert [s["text"] for s in spans] == texts[text] == [text[s["start"]:s["end"]] for s in spans]
+
+
 def test_corpus(spark, corpus):
     got = {r["doc_id"]: r for r in private_data_spans(spark, corpus[0]).collect()}
     for doc, text in corpus[1]:
