@@ -20,7 +20,7 @@ from pyspark.sql.window import Window
 
 REFERENCE_CHARS = 30_000      # letters and word gaps of reference text per language
 SAMPLE_DOCS = 60              # labelled rows per language the reference is drawn from
-SAMPLE_DOC_CHARS = (100, 4000)  # only rows of such length are drawn
+SAMPLE_DOC_CHARS = (100, 4000)  # rows of such length are drawn first
 MAX_TOTAL_CHARS = 600_000     # over all languages; more languages get shorter references
 SEGMENT = 256                 # symbols parsed side by side; a phrase ends with its segment
 UNKNOWN = "und"
@@ -46,18 +46,18 @@ def _plain(text: str) -> str:
 def reference_texts(labelled: DataFrame) -> dict[str, str]:
     """Bounded reference text per language from rows with ``text`` and ``lang``.
 
-    Rows are drawn in hash order, whole, at most ``SAMPLE_DOCS`` a language.
+    At most ``SAMPLE_DOCS`` different texts a language are drawn, whole and in
+    hash order.  Where too few are of fitting length, the longest others follow, cut.
     """
-    fit = labelled.where(F.col("lang").isNotNull() & F.length("text").between(*SAMPLE_DOC_CHARS))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    rows = (fit.select("lang", "text").withColumn("_n", F.row_number().over(order))
-            .where(F.col("_n") <= SAMPLE_DOCS).orderBy("lang", "_n").collect())
-    if not rows:  # no row of that length: take the longest there are
-        order = Window.partitionBy("lang").orderBy(F.length("text").desc(), "text")
-        rows = (labelled.where("lang is not null and text is not null")
-                .select("lang", F.substring("text", 1, SAMPLE_DOC_CHARS[1]).alias("text"))
-                .withColumn("_n", F.row_number().over(order))
-                .where(F.col("_n") <= SAMPLE_DOCS).orderBy("lang", "_n").collect())
+    rows = labelled.where("lang is not null and text is not null").select(
+        "lang", "text", F.xxhash64("text").alias("hash"))
+    other = F.when(~F.length("text").between(*SAMPLE_DOC_CHARS), F.length("text"))
+    order = Window.partitionBy("lang").orderBy(F.desc("letters"), F.desc_nulls_first("other"), "hash")
+    # Copies fall together by their hash, so the draw shuffles no text.
+    drawn = (rows.select("lang", "hash", F.col("text").rlike(r"\p{L}").alias("letters"), other.alias("other")).distinct()
+             .withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_DOCS).select("lang", "hash", "n"))
+    rows = (rows.join(F.broadcast(drawn), ["lang", "hash"]).groupBy("lang", "n")
+            .agg(F.min(F.substring("text", 1, SAMPLE_DOC_CHARS[1])).alias("text")).orderBy("lang", "n").collect())
     texts: dict[str, str] = {}
     for row in rows:
         texts[row["lang"]] = f"{texts.get(row['lang'], '')} {_plain(row['text'])}"

@@ -119,3 +119,11 @@ def test_language_of_odd_texts(documents, odd_rows):
     assert [r["lang_pred"] for r in identify_languages(two, references).orderBy("doc_id").collect()] == ["en", "de", "und"]
     assert {r["lang_pred"] for r in identify_languages(two, {}).collect()} == {"und"}
     assert reference_texts(documents([])) == {}
+
+
+def test_every_labelled_language_has_a_reference_of_different_texts(documents):
+    copied = ["the cat sat on the mat " * 6, "a bird sang in that tree " * 6]
+    rows = [(t, "en") for t in copied * 70] + [("der hund und die katze", "de"), ("le chat est sur la table " * 300, "fr")]
+    references = reference_texts(documents([(i, t, lang, None) for i, (t, lang) in enumerate(rows)]))
+    assert list(references) == ["de", "en", "fr"]
+    assert sorted(references["en"].split()) == sorted(" ".join(copied).split())
