@@ -9,9 +9,10 @@ leaves room for one unseen word.  The 1 added to c(v) keeps some mass for
 unseen successors whatever the counts are.
 
 All tokens are shuffled once, with the word before each, to the bucket of
-their word, so the counts c(w) and c(vw) meet there.  A word so common that
-its bucket would stand out (at most a few thousand can be) is counted first,
-and its pairs are spread over all buckets.  A document's score is a sum of
+their word, so the counts c(w) and c(vw) meet there.  Words and pairs that
+would fill a set part of a bucket are found in a sample and counted first; such
+a word's pairs are spread over all buckets, and such a pair's documents too, so
+no bucket grows with the corpus.  A document's score is a sum of
 logarithms, each known in one bucket, so buckets return partial sums; only
 pairs not seen in training need a second look-up, that of a(v).
 """
@@ -23,6 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +33,8 @@ from ratinglab.llm.tables import saved, saved_compactly
 DISCOUNTED = 5             # counts up to this one are discounted
 SMOOTHING = 0.1
 BUCKET_TOKENS = 1_000_000
-COMMON_SHARE = 1 / 2000    # of all tokens; words above this are spread
+COMMON_PART = 1 / 20       # of a bucket; words and pairs with more tokens are spread
+SALTED_DOCS = 256          # neighbouring documents whose common pairs stay together
 CHUNK_TOKENS = 700_000
 
 START, END = np.uint64(0), np.uint64(1)
@@ -73,38 +76,67 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.
             yield chunk(ids, train, codes)
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per chunk: the words common in it, and under START all its tokens."""
-    for _, _, _, word in _tokens(batches):
-        words, n = np.unique(word, return_counts=True)
-        often = n > COMMON_SHARE / 2 * len(word)
-        yield pa.RecordBatch.from_arrays([pa.array(np.append(words[often], START).view(np.int64)),
-                                          pa.array(np.append(n[often], len(word)).astype(np.int64))], names=["word", "n"])
+def _mix(x: np.ndarray) -> np.ndarray:
+    x = (x ^ (x >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
+    return x ^ (x >> np.uint64(29))
+
+
+def _before(word: np.ndarray) -> np.ndarray:
+    """The context of each token: the word before it, or START."""
+    before = np.append(START, word[:-1] & CONTEXT)
+    before[before == END] = START
+    return before
+
+
+def _pair(word: np.ndarray, before: np.ndarray) -> np.ndarray:
+    return _mix(word) ^ (before * np.uint64(0xD6E8FEB86659FD93))
+
+
+def _among(values: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where ``values`` are in the sorted array ``known``, and their places there."""
+    if not len(known):
+        return np.zeros(len(values), bool), np.zeros(len(values), np.int64)
+    at = np.minimum(np.searchsorted(known, values), len(known) - 1)
+    return known[at] == values, at
+
 
+def _sampled_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per chunk: tokens of each pair, weighted.  In place of its id, a document has its weight in thousandths."""
+    for weight, _, doc, word in _tokens(batches):
+        before = _before(word)
+        _, first, p = np.unique(_pair(word, before), return_index=True, return_inverse=True)
+        yield pa.RecordBatch.from_arrays([pa.array(word[first].view(np.int64)), pa.array(before[first].view(np.int64)),
+                                          pa.array(np.bincount(p, weight[doc] / 1000))], names=["word", "before", "n"])
 
-def _training_counts(common: np.ndarray):
-    """Per chunk: training tokens of each common word; under START all training tokens."""
+
+def _exact_counts(common: np.ndarray, pairs: np.ndarray):
+    """Training tokens of each common word, then of each common pair, then of all; last, all tokens."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = np.zeros(len(common) + len(pairs) + 2, np.int64)
         for _, train, doc, word in _tokens(batches):
-            word = word[train[doc]]
-            n = np.bincount(np.searchsorted(common, word[np.isin(word, common)]), minlength=len(common))
-            yield pa.RecordBatch.from_arrays([pa.array(np.append(common, START).view(np.int64)),
-                                              pa.array(np.append(n, len(word)).astype(np.int64))], names=["word", "n"])
+            learnt = train[doc]
+            often, at = _among(word, common)
+            often &= learnt
+            n[:len(common)] += np.bincount(at[often], minlength=len(common))
+            hot, at = _among(_pair(word[often], _before(word)[often]), pairs)
+            n[len(common):-2] += np.bincount(at[hot], minlength=len(pairs))
+            n[-2:] += learnt.sum(), len(word)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(n))), pa.array(n)], names=["at", "n"])
     return run
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
-    return x ^ (x >> np.uint64(29))
-
-
-def _entries(common: np.ndarray, buckets: int):
+def _entries(common: np.ndarray, pairs: np.ndarray, buckets: int):
     """Tokens with the word before them, a row for each chunk and bucket, repeats in a document counted."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, train, doc, word in _tokens(batches):
-            before = np.append(START, word[:-1] & CONTEXT)
-            before[before == END] = START
-            spread = np.where(np.isin(word, common), _mix(before), np.uint64(0))
+        task = TaskContext.get().partitionId()
+        for chunk, (ids, train, doc, word) in enumerate(_tokens(batches)):
+            before = _before(word)
+            often = np.flatnonzero(_among(word, common)[0])
+            spread = np.zeros(len(word), np.uint64)
+            spread[often] = _mix(before[often])
+            hot = often[_among(_pair(word[often], before[often]), pairs)[0]]
+            part = (doc[hot] // SALTED_DOCS + (chunk << 8) + (task << 32) + 1).astype(np.uint64)
+            spread[hot] ^= _mix(_mix(part) ^ before[hot])
             bucket = (_mix(word ^ spread) % np.uint64(buckets)).astype(np.int32)
             order = np.lexsort((doc, before, word, bucket))
             bucket, word, before, doc = bucket[order], word[order], before[order], doc[order]
@@ -125,7 +157,7 @@ def _entries(common: np.ndarray, buckets: int):
     return run
 
 
-def _bucket_sums(common: np.ndarray, common_counts: np.ndarray):
+def _bucket_sums(common: np.ndarray, common_counts: np.ndarray, common_pairs: np.ndarray, pair_counts: np.ndarray):
     """Count one bucket's words and pairs, and return what they add to documents and to backoff weights."""
     def run(table: pa.Table) -> pa.Table:
         flat = lambda c: np.concatenate([x.values.to_numpy(zero_copy_only=False) for x in table[c]])
@@ -140,8 +172,10 @@ def _bucket_sums(common: np.ndarray, common_counts: np.ndarray):
         count = np.bincount(w, learnt, len(words)).astype(np.int64)
         often = np.isin(words, common)
         count[often] = common_counts[np.searchsorted(common, words[often])]
-        pair, first, p = np.unique(_mix(word) ^ (before * np.uint64(0xD6E8FEB86659FD93)), return_index=True, return_inverse=True)
+        pair, first, p = np.unique(_pair(word, before), return_index=True, return_inverse=True)
         pairs = np.bincount(p, learnt, len(pair)).astype(np.int64)
+        hot, place = _among(pair, common_pairs)
+        pairs[hot] = pair_counts[place[hot]]
 
         c, cv = count[w], pairs[p]
         context = np.where((word != END) & (c > 0), -np.log10(c + 1.0), 0.0)  # the word as its successor's context
@@ -162,7 +196,7 @@ def _bucket_sums(common: np.ndarray, common_counts: np.ndarray):
                  part(2, int(new.sum()), id=before[new].view(np.int64), doc_id=docs[at[new]], tokens=times[new])]
         own = (count > 0) & ~often
         parts.append(part(1, int(own.sum()), id=(words[own] & CONTEXT).view(np.int64), known=count[own]))
-        seen = pairs > 0
+        seen = (pairs > 0) & ~hot
         contexts, v = np.unique(before[first][seen], return_inverse=True)
         follower, pairs = c[first][seen], pairs[seen]
         parts.append(part(1, len(contexts), id=contexts.view(np.int64), tokens=np.bincount(v, minlength=len(contexts)),
@@ -188,7 +222,27 @@ def discounts(counts: list[int]) -> list[float]:
     return out
 
 
-def score_texts(docs: DataFrame, train: Column) -> DataFrame:
+def _common(rows: DataFrame, bucket_tokens: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words, and pairs as words and contexts, with more than ``COMMON_PART`` of a bucket's tokens, by estimate.
+
+    A document is drawn with a chance that grows with its length, so that long
+    ones, which can add much at once, are not missed.
+    """
+    chance = F.least(F.lit(1.0), (F.coalesce(F.length("text"), F.lit(0)) + 20) * 5 / bucket_tokens)
+    drawn = rows.withColumn("chance", chance).where(F.rand(7) < F.col("chance")).select(
+        (1000 / F.col("chance")).cast("long").alias("doc_id"), "text", "train")
+    counted = saved(drawn.mapInArrow(_sampled_counts, "word long, before long, n double")
+                    .groupBy("word", "before").agg(F.sum("n").alias("n")), "common-words")
+    least = bucket_tokens * COMMON_PART
+    words = [r["word"] for r in counted.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") > least).collect()]
+    pairs = counted.where(F.col("n") > least).select("word", "before").collect()
+    as_words = lambda values: np.array(values, np.int64).view(np.uint64)
+    word, before = as_words([r["word"] for r in pairs]), as_words([r["before"] for r in pairs])
+    order = np.argsort(_pair(word, before))
+    return np.unique(as_words([*words, *(r["word"] for r in pairs), 1])), word[order], before[order]
+
+
+def score_texts(docs: DataFrame, train: Column, bucket_tokens: int = BUCKET_TOKENS) -> DataFrame:
     """Learn from the documents where ``train`` is true and score all of them.
 
     Returns doc_id, n_tokens, n_known, train_tokens, base_score (the additive
@@ -199,25 +253,20 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
                        F.coalesce(train, F.lit(False)).alias("train"))
-    counted = rows.mapInArrow(_counted, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    total = F.max(F.when(F.col("word") == 0, F.col("n")))
-    counted = saved(counted, "common-words")
-    tokens = counted.agg(total.alias("n")).first()["n"] or 0
-    # Each of these words makes up a set share of all tokens at least, which bounds their number.
-    common = [r["word"] for r in counted.where((F.col("n") > tokens * COMMON_SHARE / 2) & (F.col("word") != 0)).collect()]
-    common = np.unique(np.array([*common, 1], np.int64).view(np.uint64))
-    exact = {r["word"]: r["n"] for r in rows.mapInArrow(_training_counts(common), "word long, n long")
-             .groupBy("word").agg(F.sum("n").alias("n")).collect()}
-    common_counts = np.array([exact.get(int(w), 0) for w in common.view(np.int64)], np.int64)
-    learnt = exact.get(0, 0)
+    common, pair_words, pair_contexts = _common(rows, bucket_tokens)
+    pairs = _pair(pair_words, pair_contexts)
+    exact = np.zeros(len(common) + len(pairs) + 2, np.int64)
+    for r in rows.mapInArrow(_exact_counts(common, pairs), "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).collect():
+        exact[r["at"]] = r["n"]
+    common_counts, pair_counts, (learnt, tokens) = exact[:len(common)], exact[len(common):-2], exact[-2:].tolist()
     texts = int(common_counts[np.searchsorted(common, END)])
 
-    buckets = max(1, -(-tokens // BUCKET_TOKENS))
-    sums = saved_compactly(rows.mapInArrow(_entries(common, buckets), _ENTRIES).groupBy("bucket")
-                 .applyInArrow(_bucket_sums(common, common_counts), _SUMS), "pair-sums")
+    buckets = max(1, -(-tokens // bucket_tokens))
+    sums = saved_compactly(rows.mapInArrow(_entries(common, pairs, buckets), _ENTRIES).groupBy("bucket")
+                 .applyInArrow(_bucket_sums(common, common_counts, pairs, pair_counts), _SUMS), "pair-sums")
     totals = sums.where("kind = 3").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in [*_COUNTS, "known"]]).first()
     words = totals["known"] + int((common_counts > 0).sum())
-    cut = discounts([totals[c] for c in _COUNTS])
+    cut = discounts([totals[c] + int((pair_counts == r).sum()) for r, c in enumerate(_COUNTS, 1)])
     unit = learnt + SMOOTHING * (words + 1)
     log_unit = float(np.log10(unit))
     by_count = lambda values: sum((F.coalesce(f"n{r}", F.lit(0)) * float(x) for r, x in enumerate(values, 1)), F.lit(0.0))
@@ -226,7 +275,11 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     follow = sums.where("kind = 1").select(
         "id", "known", by_count([r * (1 - d) for r, d in enumerate(cut, 1)]).alias("left"),
         (F.coalesce("x", F.lit(0.0)) + F.coalesce("tokens", F.lit(0)) * SMOOTHING).alias("taken"))
-    follow = follow.unionByName(_context_counts(docs, common, common_counts, texts), True).groupBy("id").agg(
+    seen = pair_counts > 0
+    kept_off = np.array([0, *(r * (1 - d) for r, d in enumerate(cut, 1)), 0])[np.minimum(pair_counts, DISCOUNTED + 1)]
+    taken = common_counts[np.searchsorted(common, pair_words)] + SMOOTHING
+    follow = follow.unionByName(_context_counts(docs, common, common_counts, texts), True).unionByName(
+        _pair_weights(docs, pair_contexts[seen], kept_off[seen], taken[seen]), True).groupBy("id").agg(
         F.sum("known").alias("known"), F.sum("left").alias("left"), F.sum("taken").alias("taken"))
     weights = follow.where("known > 0").select("id", F.log10(
         (1 + F.coalesce("left", F.lit(0.0))) / (1 - F.coalesce("taken", F.lit(0.0)) / unit)).alias("weight"))
@@ -248,3 +301,9 @@ def _context_counts(docs: DataFrame, common: np.ndarray, counts: np.ndarray, tex
     """How often common words, and the start of a text, were a context in training."""
     rows = [(int(w & CONTEXT), int(n)) for w, n in zip(common, counts) if w != END] + [(0, texts)]
     return docs.sparkSession.createDataFrame(rows, "id long, known long")
+
+
+def _pair_weights(docs: DataFrame, contexts: np.ndarray, left: np.ndarray, taken: np.ndarray) -> DataFrame:
+    """What common pairs add to the backoff weights of their contexts."""
+    rows = list(zip(contexts.view(np.int64).tolist(), left.tolist(), taken.tolist()))
+    return docs.sparkSession.createDataFrame(rows, "id long, left double, taken double")

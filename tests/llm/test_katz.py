@@ -64,6 +64,18 @@ def test_corpus(spark, corpus):
     assert {r["doc_id"] for r in result.where("held_out").collect()} == {d for d, _ in corpus[1] if not fold(d)}
 
 
+def test_copies_are_spread_over_buckets(documents):
+    others = ["the dog sat", "the cat ran off", "a cat", "", None, "sat the cat sat"]
+    rows = [(i, others[i // 500 % 6] if i % 500 == 0 else "The cat sat") for i in range(20_000)]
+    docs, size = documents(rows), 8000
+    check(katz.score_texts(docs, F.col("doc_id") % 3 != 0, size), rows, {d for d, _ in rows if d % 3})
+    tokens = docs.select("doc_id", "text", F.lit(True).alias("train"))
+    common, words, contexts = katz._common(tokens, size)
+    entries = tokens.mapInArrow(katz._entries(common, katz._pair(words, contexts), 10), katz._ENTRIES)
+    buckets = entries.groupBy("bucket").agg(F.sum(F.size("word")).alias("n")).collect()
+    assert max(r["n"] for r in buckets) < 2 * size
+
+
 def test_nothing_to_learn_from(documents):
     assert katz.score_texts(documents([]), F.lit(True)).count() == 0
     assert [tuple(r)[1:] for r in katz.score_texts(documents([(1, "a b")]), F.lit(None)).collect()] == [(3, 0, 0, 0.0, 0.0)]
