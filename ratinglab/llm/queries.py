@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglab.llm import (exact_dedup, katz, language, mixing, neighbours, packing,
-                           private_data, repeats, sharding, simhash)
+                           private_data, repeats, sharding, simhash, whitening)
 from ratinglab.llm.tables import read_documents, read_embeddings
 
 SHARDS = [f"shard-{i:03d}" for i in range(64)]
@@ -84,3 +84,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = id_remainder(10) == 0
     return katz.score_texts(read_documents(spark, data_dir), ~held_out).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding's 16 leading whitened components."""
+    vectors = read_embeddings(spark, data_dir).select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return whitening.whitened_components(vectors).withColumnRenamed("id", "vec_id")
