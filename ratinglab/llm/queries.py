@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratinglab.llm import (exact_dedup, katz, language, mixing, neighbours, packing,
+from ratinglab.llm import (archive, exact_dedup, katz, language, mixing, neighbours, packing,
                            private_data, repeats, sharding, simhash, whitening)
 from ratinglab.llm.tables import read_documents, read_embeddings
 
@@ -90,3 +90,11 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable embedding's 16 leading whitened components."""
     vectors = read_embeddings(spark, data_dir).select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
     return whitening.whitened_components(vectors).withColumnRenamed("id", "vec_id")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's record, written to an archive, found again by its URL and read back."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    written = archive.write_archive(pages)
+    return written.read(written.find(pages)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
