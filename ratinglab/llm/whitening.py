@@ -127,7 +127,8 @@ def whitened_components(vectors: DataFrame, components: int = COMPONENTS) -> Dat
     apart = F.zip_with("x", sums, lambda x, s: F.try_subtract(F.try_multiply(x, n), s))
     deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
     explained = F.array(*[F.lit(e) for e in fitted.explained]).cast("array<double>")
-    return (fitted.transform(points)
-            .select("id", deviation.alias("deviation"), F.posexplode("components").alias("_at", "whitened"))
+    # the distance has a step of its own, or each component would compute it again
+    return (fitted.transform(points).select("id", "components", deviation.alias("deviation"))
+            .select("id", "deviation", F.posexplode("components").alias("_at", "whitened"))
             .select("id", (F.col("_at") + 1).alias("component"), n.alias("n"), "deviation", "whitened",
                     F.get(explained, F.col("_at")).alias("explained"), F.lit(fitted.identity_error).alias("identity_error")))
