@@ -14,7 +14,7 @@ SQL_DIR = Path(__file__).with_name("sql")
 PRELUDE_MARK = "-- with:"
 
 # Files holding shared WITH steps rather than a job's result.
-PRELUDES = {"model_inputs", "tuning_inputs", "tune_curves", "feed_inputs", "catalog_inputs"}
+PRELUDES = {"model_inputs", "tuning_inputs", "tune_curves", "feed_inputs", "catalog_inputs", "list_inputs"}
 
 
 def sql_names() -> list[str]:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from ratinglab.plans import (data_jobs, feed_jobs, model_jobs, report_jobs, stream_jobs,
+from ratinglab.plans import (data_jobs, feed_jobs, model_jobs, recommend_jobs, report_jobs, stream_jobs,
                              tuning_jobs)
 
-JOB_MODULES = [data_jobs, model_jobs, tuning_jobs, report_jobs, feed_jobs, stream_jobs]
+JOB_MODULES = [data_jobs, model_jobs, tuning_jobs, recommend_jobs, report_jobs, feed_jobs, stream_jobs]
 
 
 def job(name: str):
