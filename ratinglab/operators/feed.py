@@ -7,7 +7,7 @@ blanks or number spellings collapse to one row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratinglab.functions.parsing import parse_rating_line_columns
@@ -57,6 +57,33 @@ def _best_candidate(candidates: DataFrame, order: list[str]) -> DataFrame:
                        F.col("_b.ts").alias("ts"), F.col("_b.origin").alias("origin"))
 
 
+def latest_lines(valid: DataFrame) -> DataFrame:
+    """Per user and movie, the line with the greatest ts, then seq: user_id, movie_id, rating, ts, seq."""
+    return (valid.groupBy("user_id", "movie_id").agg(F.max(F.struct("ts", "seq", "rating")).alias("_b"))
+            .select("user_id", "movie_id", "_b.rating", "_b.ts", "_b.seq"))
+
+
+def rating_changes(current: DataFrame, valid: DataFrame) -> DataFrame:
+    """What each valid line adds to the current ratings, or replaces there, in order of seq.
+
+    A line replaces an older rating, and one of the same time if the stars
+    differ.  Lines that change nothing aren't in the result.  old_rating and
+    old_ts are null for an added rating.  Only ratings that the feed touches
+    are looked up.
+    """
+    keys = ["user_id", "movie_id"]
+    lines = valid.select("seq", *keys, "rating", "ts")
+    first = current.join(valid.select(*keys).distinct(), keys, "left_semi").select(
+        F.lit(None).cast("long").alias("seq"), *keys, "rating", "ts")
+    # all rows of a window are submissions of one movie by one user
+    before = Window.partitionBy(*keys).orderBy(F.asc_nulls_first("seq")).rowsBetween(Window.unboundedPreceding, -1)
+    held = lines.unionByName(first).withColumn("_old", F.max(F.struct("ts", F.coalesce("seq", F.lit(-1)), "rating")).over(before))
+    new = F.col("_old").isNull() | (F.col("ts") > F.col("_old.ts")) | (
+        (F.col("ts") == F.col("_old.ts")) & (F.col("rating") != F.col("_old.rating")))
+    return held.where(F.col("seq").isNotNull() & new).select(
+        "seq", *keys, "rating", "ts", F.col("_old.rating").alias("old_rating"), F.col("_old.ts").alias("old_ts"))
+
+
 def feed_candidates(valid: DataFrame) -> DataFrame:
     """Per (user, movie): the feed line with the greatest ts, then seq."""
     rows = valid.select("user_id", "movie_id", "rating", "ts", "seq", F.lit("feed").alias("origin"))

@@ -127,3 +127,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
 
+
+def saved_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders at ``path`` that each hold a completed table."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return sorted(n for n in names if table_exists(spark, f"{path}/{n}"))
