@@ -21,6 +21,13 @@ PREDICTION_COLUMNS = ["user_id", "movie_id", "rating", "item_bias", "user_bias",
                       "user_tag_bias", "age_bias", "pred"]
 
 
+SPLIT_SCHEMA = ("user_id long, movie_id long, rating double, ts long, title string, genres string, "
+                "release_year int, rating_year int, age_bucket int, part string")
+
+# Most columns that a wide table of genre tags may have.
+MAX_TAG_COLUMNS = 1000
+
+
 def _split(spark: SparkSession, data_dir: str) -> SplitTables:
     return save_split(spark, data_dir)
 
@@ -173,7 +180,7 @@ def model_snapshot_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     split, model = fitted_model(spark, data_dir)
     later = spark.newSession()
     restored = M.BiasModel.load(later, f"{split.folder}/model")
-    holdout = (later.read.parquet(f"{split.folder}/split").where(F.col("part") == "holdout")
+    holdout = (later.read.schema(split.all_rows.schema).parquet(f"{split.folder}/split").where(F.col("part") == "holdout")
                .select("user_id", "movie_id", "rating", "genres", "age_bucket"))
     return restored.predict(holdout).select(*PREDICTION_COLUMNS)
 
@@ -235,8 +242,11 @@ def _column_names(tags: list[str | None]) -> dict[str | None, str]:
 
 
 def _genre_tags(user_tag: DataFrame) -> list[str | None]:
-    """The genre vocabulary: as many rows as there are different tags."""
-    return sorted((r["tag"] for r in user_tag.select("tag").distinct().collect()), key=lambda t: (t is not None, t or ""))
+    """The genre vocabulary; fails beyond ``MAX_TAG_COLUMNS`` different tags."""
+    tags = [r["tag"] for r in user_tag.select("tag").distinct().limit(MAX_TAG_COLUMNS + 1).collect()]
+    if len(tags) > MAX_TAG_COLUMNS:
+        raise ValueError(f"over {MAX_TAG_COLUMNS} genre tags are too many for a column each")
+    return sorted(tags, key=lambda t: (t is not None, t or ""))
 
 
 def user_genre_effects_wide_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,10 +260,14 @@ def user_genre_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A cell is empty where the rating lacks that tag.  Columns are ``user_id``,
     ``movie_id``, one per tag and ``row_mean``, the mean of the row's filled
-    cells: the wide route to the plain blend.
+    cells: the wide route to the plain blend.  Without ratings there are no tag
+    columns.  A vocabulary of over a thousand tags is refused; the effects of
+    such a one are read in long form.
     """
     split, model = fitted_model(spark, data_dir)
     names = _column_names(_genre_tags(model.user_tag))
+    if not names:
+        return spark.createDataFrame([], "user_id long, movie_id long, row_mean double")
     tags = explode_tags(split.train.select("user_id", "movie_id", "genres"), ["user_id", "movie_id"])
     known = M.tag_key_join(tags, model.user_tag.select("user_id", "tag", "tag_bias"), "inner")
     cells = [F.first(F.when(F.col("tag").eqNullSafe(F.lit(t)), F.col("tag_bias")), True).alias(f"_{i}")
@@ -324,6 +338,4 @@ def snapshot_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{folder}/split"
     if not table_exists(spark, path):
         save_split(spark, data_dir, folder)
-    cols = ["user_id", "movie_id", "rating", "ts", "title", "genres", "release_year",
-            "rating_year", "age_bucket", "part"]
-    return spark.read.parquet(path).select(*cols)
+    return spark.read.schema(SPLIT_SCHEMA).parquet(path)
