@@ -101,11 +101,11 @@ def users_with_tags(user: DataFrame, user_tag: DataFrame) -> DataFrame:
     The map is no larger than the genre vocabulary.
     """
     maps = user_tag.groupBy("user_id").agg(
-        F.map_from_entries(F.collect_list(F.struct(_map_key(F.col("tag")), "tag_bias"))).alias("_tags"))
+        F.map_from_entries(F.collect_list(F.struct(map_key(F.col("tag")), "tag_bias"))).alias("_tags"))
     return user.select("user_id", "user_bias").join(maps, "user_id", "left")
 
 
-def _map_key(tag: Column) -> Column:
+def map_key(tag: Column) -> Column:
     """A map key for a tag; map keys cannot be null, so a null tag gets a name no tag has."""
     return F.coalesce(F.concat(F.lit("="), tag), F.lit("null"))
 
@@ -117,7 +117,7 @@ def with_tag_sums(df: DataFrame) -> DataFrame:
     """
     keep = [c for c in df.columns if c not in ("genres", "_tags")]
     tags = F.coalesce(split_tags("genres"), F.array(F.lit(None).cast("string")))
-    known = F.array_compact(F.transform(tags, lambda t: F.try_element_at("_tags", _map_key(t))))
+    known = F.array_compact(F.transform(tags, lambda t: F.try_element_at("_tags", map_key(t))))
     total = F.aggregate("_known", F.lit(0.0), lambda s, x: s + x)
     return (df.select(*keep, F.coalesce(known, F.array().cast("array<double>")).alias("_known"))
             .select(*keep, F.when(F.size("_known") > 0, total).alias("_s"), F.size("_known").alias("_k")))

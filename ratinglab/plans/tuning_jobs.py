@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ratinglab.functions.columns import format_metric, hash_order_key, rmse
 from ratinglab.operators import model as M
+from ratinglab.operators.cross_validation import FoldTuner, with_folds, with_scored
 from ratinglab.operators.splitting import first_n
 from ratinglab.operators.splitting import tuning_split as inner_tuning_split
 from ratinglab.operators.tuning import PenaltyTuner, grid_frame, single_key_sweeps
@@ -114,6 +115,20 @@ def tune_all_penalties(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{split.folder}/tuning/curves")
 
 
+def cross_validate_penalties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The greedy search by ten-fold cross-validation over every training rating; all curves with the best marked.
+
+    The chosen penalties are written under the run folder.
+    """
+    split = save_split(spark, data_dir)
+    folder = f"{split.folder}/cross_validation"
+    dealt = save_table(with_folds(split.train.select(*INNER_COLUMNS), INNER_SEED, cuts=split.train_quartiles), f"{folder}/folds")
+    tuner = FoldTuner(save_table(with_scored(dealt), f"{folder}/rows"), folder)
+    chosen = spark.createDataFrame(list(tuner.run().items()), "stage string, lam double")
+    save_table(chosen, f"{folder}/penalties")
+    return tuner.curves_frame()
+
+
 def best_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best penalty of each tuned stage with its rmse."""
     _, tuner = _tuned(spark, data_dir)
