@@ -7,94 +7,57 @@ point (x0 itself counted).  The value is null when fewer than three points
 have positive weight or h is 0.
 
 Points are first aggregated to one row per (title, age bucket), so a title
-holds at most one row per bucket however many ratings it has.  Rows are
-hash-partitioned by title and sorted within partitions; ``mapInPandas`` then
-fits each title with vectorised numpy as its rows stream past, carrying only
-the last, possibly incomplete title from one Arrow batch to the next.
+holds at most one per bucket however many ratings it has.  They are gathered in
+an array per title, and the fit at each of them is a column expression.
 """
 
 from __future__ import annotations
 
-import math
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
-
-# Ship this module's functions to Python workers by value, so executors do not
-# need the package installed to run the fit.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 SPAN = 0.75
 
-TREND_SCHEMA = "title string, age_bucket int, avg_rating double, trend double"
-
-
-def local_quadratic(x: np.ndarray, y: np.ndarray, span: float = SPAN) -> np.ndarray:
-    """Smoothed value at every x of one series (x distinct); NaN where undefined."""
-    m = len(x)
-    q = int(math.floor(span * m))
-    out = np.full(m, np.nan)
-    if q < 1:
-        return out
-    dx = x[None, :] - x[:, None]                 # row i: distances from x[i]
-    dist = np.abs(dx)
-    h = np.sort(dist, axis=1)[:, q - 1]
-    ok_h = h > 0
-    with np.errstate(divide="ignore", invalid="ignore"):
-        u = dist / np.where(ok_h, h, 1.0)[:, None]
-    w = np.where(dist < h[:, None], (1 - u ** 3) ** 3, 0.0)
-    npos = (w > 0).sum(axis=1)
-    s = [np.sum(w * dx ** k, axis=1) for k in range(5)]
-    t = [np.sum(w * y[None, :] * dx ** k, axis=1) for k in range(3)]
-    det = (s[0] * (s[2] * s[4] - s[3] * s[3]) - s[1] * (s[1] * s[4] - s[3] * s[2])
-           + s[2] * (s[1] * s[3] - s[2] * s[2]))
-    det_a = (t[0] * (s[2] * s[4] - s[3] * s[3]) - s[1] * (t[1] * s[4] - s[3] * t[2])
-             + s[2] * (t[1] * s[3] - s[2] * t[2]))
-    valid = ok_h & (npos >= 3) & (det != 0)
-    out[valid] = det_a[valid] / det[valid]
-    return out
-
-
-def _fit_titles(pdf: pd.DataFrame) -> pd.DataFrame:
-    parts = []
-    for title, g in pdf.groupby("title", sort=False):
-        g = g.sort_values("age_bucket")
-        x = g["age_bucket"].to_numpy(dtype=float)
-        y = g["avg_rating"].to_numpy(dtype=float)
-        trend = local_quadratic(x, y)
-        parts.append(pd.DataFrame({"title": title, "age_bucket": g["age_bucket"].to_numpy(),
-                                   "avg_rating": y, "trend": trend}))
-    if not parts:
-        return pd.DataFrame({"title": [], "age_bucket": [], "avg_rating": [], "trend": []})
-    out = pd.concat(parts, ignore_index=True)
-    out["age_bucket"] = out["age_bucket"].astype("int32")
-    out["trend"] = out["trend"].astype("float64")
-    return out
-
-
-def _fit_sorted_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    carry = None
-    for batch in batches:
-        if carry is not None:
-            batch = pd.concat([carry, batch], ignore_index=True)
-        if batch.empty:
-            continue
-        last = batch["title"].iloc[-1]
-        done = batch[batch["title"] != last]
-        carry = batch[batch["title"] == last]
-        if not done.empty:
-            yield _fit_titles(done)
-    if carry is not None and not carry.empty:
-        yield _fit_titles(carry)
-
 
-def age_trend(points: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Smoothed curve per title over (title, age_bucket, avg_rating) points."""
-    clean = points.where("age_bucket IS NOT NULL").select("title", "age_bucket", "avg_rating")
-    parts = partitions or int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    clustered = clean.repartition(parts, "title").sortWithinPartitions("title", "age_bucket")
-    return clustered.mapInPandas(_fit_sorted_batches, TREND_SCHEMA)
+def _sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, v: total + v)
+
+
+def local_quadratic(points: Column, at: Column, span: float = SPAN) -> Column:
+    """The smoothed value at ``at`` of a series of (x, y) structs with different x; null where undefined."""
+    distance = F.array_sort(F.transform(points, lambda p: F.abs(p["x"] - at)))
+    width = F.get(distance, F.floor(F.lit(span) * F.size(points)).cast("int") - 1)
+    near = F.filter(points, lambda p: F.abs(p["x"] - at) < width)
+
+    def weight(p: Column) -> Column:
+        inner = F.lit(1.0) - F.pow(F.abs(p["x"] - at) / width, F.lit(3.0))
+        return inner * inner * inner
+    weighted = F.transform(near, lambda p: F.struct((p["x"] - at).alias("d"), p["y"].alias("y"), weight(p).alias("w")))
+
+    def moment(k: int, of_y: bool) -> Column:
+        def term(p: Column) -> Column:
+            value = p["w"] * p["y"] if of_y else p["w"]
+            for _ in range(k):
+                value = value * p["d"]
+            return value
+        return _sum(F.transform(weighted, term))
+    moments = F.array(*[moment(k, False) for k in range(5)], *[moment(k, True) for k in range(3)],
+                      F.size(F.filter(weighted, lambda p: p["w"] > 0)).cast("double"))
+
+    def solved(m: Column) -> Column:
+        s, t = [m[k] for k in range(5)], [m[k] for k in range(5, 8)]
+        curvature = s[2] * s[4] - s[3] * s[3]
+        whole = s[0] * curvature - s[1] * (s[1] * s[4] - s[3] * s[2]) + s[2] * (s[1] * s[3] - s[2] * s[2])
+        level = t[0] * curvature - s[1] * (t[1] * s[4] - s[3] * t[2]) + s[2] * (t[1] * s[3] - s[2] * t[2])
+        return F.when(m[8] >= 3, F.try_divide(level, whole))
+    # a one-element array gives the moments a name, so that each is summed once
+    return F.get(F.transform(F.array(moments), solved), F.lit(0))
+
+
+def age_trend(points: DataFrame) -> DataFrame:
+    """Smoothed curve per title over (title, age_bucket, avg_rating) points; null buckets are left out."""
+    point = F.struct(F.col("age_bucket").cast("double").alias("x"), F.col("avg_rating").alias("y"))
+    titles = points.where("age_bucket IS NOT NULL").groupBy("title").agg(F.array_sort(F.collect_list(point)).alias("_points"))
+    return (titles.select("title", "_points", F.explode("_points").alias("_at"))
+            .select("title", F.col("_at.x").cast("int").alias("age_bucket"), F.col("_at.y").alias("avg_rating"),
+                    local_quadratic(F.col("_points"), F.col("_at.x")).alias("trend")))
