@@ -5,8 +5,9 @@ graph is cut into equal parts with few links between them.  A small
 classifier learns the part of a vector's neighbours from the vector.  Every
 vector is then indexed in its most probable part, and a query is compared
 exactly, in double precision, with all vectors of its several most probable
-parts.  How many parts is set on sampled vectors that the classifier has not
-seen, so that they hold the wanted share of true neighbours.
+parts.  How many parts is set on some hundred vectors that the classifier has
+not seen: their true neighbours are found by comparing them with the whole
+table, and the parts searched must hold the wanted share of these.
 """
 
 from __future__ import annotations
@@ -25,9 +26,10 @@ SAMPLE_VECTORS = 8192       # at most so many vectors fit the partitions
 PART_VECTORS = 2000         # distinct vectors per part aimed at
 MAX_PARTS = 256
 GRAPH_NEIGHBOURS = 10
-COVERAGE = 0.98             # share of held-out vectors' neighbours that the parts searched must hold
+HELD_OUT = 400              # vectors whose true neighbours set how many parts are searched
+COVERAGE = 0.96             # share of these neighbours that the parts must hold
 BLOCK_VECTORS = 20_000      # of a part's vectors, compared by one task at a time
-BLOCK_QUERIES = 2_000
+BLOCK_QUERIES = 20_000
 
 
 def _nearest(queries: np.ndarray, points: np.ndarray, k: int, own: int = -1) -> np.ndarray:
@@ -121,21 +123,58 @@ class Router:
         return np.argsort(-z, axis=1, kind="stable")[:, :n] if n > 1 else z.argmax(1)[:, None]
 
 
-def learn_parts(sample: np.ndarray, levels: int) -> tuple[Router | None, int]:
-    """The router and the number of parts to search, from unit vectors."""
-    if levels < 1 or len(sample) < 50:
-        return None, 1
-    test = len(sample) // 8
+def learn_parts(sample: np.ndarray, levels: int) -> Router:
+    """The classifier of 2**levels parts, from unit vectors."""
     graph = _nearest(sample, sample, min(GRAPH_NEIGHBOURS, len(sample) - 1), 0)
     part = balanced_parts(graph, levels)
     wanted = np.zeros((len(sample), 2 ** levels))
     np.add.at(wanted, (np.repeat(np.arange(len(sample)), graph.shape[1]), part[graph].ravel()), 1 / graph.shape[1])
-    router = Router(sample[test:], wanted[test:])
-    homes = router.parts(sample, 1)[:, 0]
-    order = router.parts(sample[:test], 2 ** levels)
-    place = np.argsort(order, axis=1)  # at which turn each part is searched
-    turn = np.sort(np.take_along_axis(place, homes[graph[:test]], 1).ravel())
-    return router, int(turn[int(np.ceil(COVERAGE * len(turn))) - 1]) + 1
+    return Router(sample, wanted)
+
+
+def parts_to_search(router: Router, queries: np.ndarray, nearest: np.ndarray, parts: int) -> int:
+    """How many probable parts hold the wanted share of ``nearest``, of which each goes with a row of ``queries``."""
+    if not len(queries):
+        return parts
+    turns = np.argsort(router.parts(queries, parts), axis=1)  # at which turn each part is searched
+    turn = np.sort(turns[np.arange(len(queries)), router.parts(nearest, 1)[:, 0]])
+    return int(turn[int(np.ceil(COVERAGE * len(turn))) - 1]) + 1
+
+
+def _nearest_of_task(ids: np.ndarray, queries: np.ndarray, k: int):
+    """The k nearest of a task's vectors for each of a few queries, which leave themselves out."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        score, near = np.full((len(ids), k), -np.inf), np.zeros((len(ids), k, queries.shape[1]))
+        for batch in batches:
+            if not len(batch):
+                continue
+            points = _unit(batch["vector"])
+            found = queries @ points.T
+            found[ids[:, None] == batch["id"].to_numpy()] = -np.inf
+            best = np.argpartition(-found, k - 1, axis=1)[:, :k] if k < len(points) else np.tile(np.arange(len(points)), (len(ids), 1))
+            score = np.concatenate((score, np.take_along_axis(found, best, 1)), 1)
+            near = np.concatenate((near, points[best]), 1)
+            order = np.argsort(-score, axis=1)[:, :k]
+            score, near = np.take_along_axis(score, order, 1), np.take_along_axis(near, order[..., None], 1)
+        row, place = np.nonzero(score > -np.inf)
+        yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(score[row, place]), pa.array(list(near[row, place]), pa.list_(pa.float64()))],
+                                         names=["query", "score", "vector"])
+    return run
+
+
+def fit_parts(alike: DataFrame, count: int, k: int, part_vectors: int = PART_VECTORS) -> tuple[Router, int]:
+    """The classifier and the number of parts to search, for ``count`` > 1 different vectors (id, vector)."""
+    levels = int(np.clip(np.ceil(np.log2(count / part_vectors)), 1, np.log2(MAX_PARTS)))
+    few = alike.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_VECTORS).select("id", "vector").toArrow().combine_chunks()
+    sample, ids = _unit(few["vector"].combine_chunks()), few["id"].to_numpy()
+    held = min(HELD_OUT, len(sample) // 4)
+    router = learn_parts(sample[held:], levels)
+    nearest = alike.select("id", "vector").mapInArrow(_nearest_of_task(ids[:held], sample[:held], k),
+                                                      "query long, score double, vector array<double>")
+    best = Window.partitionBy("query").orderBy(F.desc("score"))
+    true = nearest.withColumn("n", F.row_number().over(best)).where(F.col("n") <= k).select("query", "vector").collect()
+    queries, vectors = sample[[r["query"] for r in true]], np.array([r["vector"] for r in true])
+    return router, parts_to_search(router, queries, vectors, 2 ** levels)
 
 
 def _unit(column: pa.Array) -> np.ndarray:
@@ -189,12 +228,13 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return fit.where(F.size("vector") == (common["n"] if common else 0))
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, part_vectors: int = PART_VECTORS) -> DataFrame:
     """Each query's k nearest vectors by cosine, itself left out: query_id, rank from 1, vec_id, score.
 
     ``vectors`` and ``queries`` have (id, vector); queries are rows of
     ``vectors``.  Ties go to the smaller id.  Equal vectors are compared once,
-    and of each only the k + 1 smallest ids can matter.
+    and of each only the k + 1 smallest ids can matter.  Repeated rows of an id
+    count as vectors of their own.  An empty table gives no rows.
     """
     usable = saved(usable_vectors(vectors), "vectors")
     asked = usable_vectors(queries)
@@ -203,24 +243,22 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
                   .groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids"))
                   .withColumn("id", F.col("ids")[0]), "distinct-vectors")
     count = alike.count()
-    levels = int(np.clip(np.ceil(np.log2(max(1, count / PART_VECTORS))), 0, np.log2(MAX_PARTS)))
-    few = alike.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_VECTORS).select("id", "vector").toArrow()
-    router, searched = learn_parts(_unit(few["vector"].combine_chunks()), levels) if count else (None, 1)
+    # one vector has no neighbours to learn from
+    router, searched = fit_parts(alike, count, k, part_vectors) if count > 1 else (None, 1)
 
     columns = "part int, id long, vector array<double>"
     index = saved(alike.select("id", "vector").mapInArrow(_route(router, 1), columns), "vector-parts")
     wanted = asked.join(alike.select("vector", F.col("id").alias("first_id")), "vector").select("id", "first_id")
     distinct_queries = alike.join(wanted.select(F.col("first_id").alias("id")).distinct(), "id", "left_semi")
-    routed = distinct_queries.select("id", "vector").mapInArrow(_route(router, searched), columns)
-    # Parts that came out large are compared in blocks.
-    sizes = index.groupBy("part").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("blocks"))
-    spread = -(-count // (BLOCK_QUERIES * 50)) if count else 1
-    points = (index.join(F.broadcast(sizes), "part")
-              .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-              .withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(int(spread) - 1)))))
-    routed = (routed.join(F.broadcast(sizes), "part")
-              .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .withColumn("turn", F.pmod(F.xxhash64("id"), F.lit(int(spread))).cast("int")))
+    routed = saved(distinct_queries.select("id", "vector").mapInArrow(_route(router, searched), columns), "routed-queries")
+    # Parts with many vectors are compared in blocks, those asked by many queries in turns; both tables have a row per part.
+    blocks = index.groupBy("part").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("blocks"))
+    turns = routed.groupBy("part").agg(F.ceil(F.count("*") / BLOCK_QUERIES).cast("int").alias("turns"))
+    sizes = F.broadcast(blocks.join(turns, "part"))
+    points = (index.join(sizes, "part").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+              .withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("turns") - 1))))
+    routed = (routed.join(sizes, "part").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .withColumn("turn", F.pmod(F.xxhash64("id"), F.col("turns")).cast("int")))
     keys = ["part", "block", "turn"]
     near = (routed.select(*keys, "id", "vector").groupBy(*keys).cogroup(points.select(*keys, "id", "vector").groupBy(*keys))
             .applyInArrow(_search(k + 1), "query long, id long, score double"))

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from ratinglab.llm.neighbours import balanced_parts, learn_parts, nearest_neighbours
+from ratinglab.llm.neighbours import balanced_parts, fit_parts, learn_parts, nearest_neighbours, parts_to_search
 from ratinglab.llm.queries import nearest_vectors
 
 
@@ -63,5 +63,16 @@ def test_parts_are_even_and_keep_neighbours_together():
     part = balanced_parts(near, 3)
     assert set(np.bincount(part)) == {200}
     assert (part[near] == part[:, None]).mean() > 0.8
-    router, searched = learn_parts(points, 3)
-    assert searched <= 4
+    router = learn_parts(points, 3)
+    rows = np.repeat(np.arange(1600), 8)
+    assert parts_to_search(router, points[rows], points[near.ravel()], 8) <= 4
+
+
+def test_a_third_of_the_parts_holds_the_neighbours(spark):
+    rng = np.random.default_rng(8)
+    centre = rng.standard_normal((60, 32))
+    rows = [(i, (centre[i % 60] + 0.5 * rng.standard_normal(32)).tolist()) for i in range(9000)]
+    table = spark.createDataFrame(rows, "id long, vector array<double>").repartition(4)
+    assert fit_parts(table, 9000, 5, 300)[1] <= 32 / 3
+    asked = table.where("id % 20 = 0")
+    check(nearest_neighbours(table, asked, part_vectors=300), exact(rows, range(0, 9000, 20)), 0.93)
