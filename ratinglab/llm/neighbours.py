@@ -39,7 +39,8 @@ def _nearest(queries: np.ndarray, points: np.ndarray, k: int, own: int = -1) ->
         near = queries[start:start + 128] @ points.T
         if own >= 0:
             near[np.arange(len(near)), own + start + np.arange(len(near))] = -np.inf
-        found.append(np.argpartition(-near, min(k, near.shape[1] - 1), axis=1)[:, :k])
+        # a copy, as a slice would keep the order of all points
+        found.append(np.argpartition(-near, min(k, near.shape[1] - 1), axis=1)[:, :k].copy())
     return np.concatenate(found)
 
 
