@@ -25,8 +25,6 @@ MAX_TOTAL_CHARS = 600_000     # over all languages; more languages get shorter r
 SEGMENT = 256                 # symbols parsed side by side; a phrase ends with its segment
 UNKNOWN = "und"
 
-_NEW_PHRASE = np.int32(-(1 << 31))
-
 
 @lru_cache(1)
 def _letters() -> np.ndarray:
@@ -66,34 +64,58 @@ def reference_texts(labelled: DataFrame) -> dict[str, str]:
     return {k: v[:most] for k, v in sorted(texts.items())}
 
 
-def _automaton(symbols: list[int], width: int) -> np.ndarray:
-    """Transitions [state, symbol] of the suffix automaton; -1 where there is none."""
-    n = 2 * len(symbols) + 2
-    go, link, length = np.full((n, width), -1, np.int32), [-1] * n, [0] * n
-    used, last = 1, 0
+def _automaton(symbols: list[int]) -> list[dict[int, int]]:
+    """Transitions of the suffix automaton: for each state, the next one by symbol."""
+    go, link, length, last = [{}], [-1], [0], 0
     for s in symbols:
-        new, used = used, used + 1
-        length[new] = length[last] + 1
+        new = len(go)
+        go.append({})
+        length.append(length[last] + 1)
+        link.append(0)
         p = last
-        while p != -1 and go[p, s] == -1:
-            go[p, s] = new
+        while p != -1 and s not in go[p]:
+            go[p][s] = new
             p = link[p]
-        if p == -1:
-            link[new] = 0
-        else:
-            q = int(go[p, s])
+        if p != -1:
+            q = go[p][s]
             if length[q] == length[p] + 1:
                 link[new] = q
             else:
-                twin, used = used, used + 1
-                length[twin], link[twin] = length[p] + 1, link[q]
-                go[twin] = go[q]
-                while p != -1 and go[p, s] == q:
-                    go[p, s] = twin
+                twin = len(go)
+                go.append(dict(go[q]))
+                length.append(length[p] + 1)
+                link.append(link[q])
+                while p != -1 and go[p].get(s) == q:
+                    go[p][s] = twin
                     p = link[p]
                 link[q] = link[new] = twin
         last = new
-    return go[:used]
+    return go
+
+
+def _packed(go: list[dict[int, int]], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """All states' transitions in one array, their rows laid over each other where they leave gaps.
+
+    State s has its transition by symbol c at place ``base[s] + c``, if the
+    upper half of the entry there is s; the lower half is the next state.  An
+    automaton has at most three transitions for each letter of its text, so
+    the array doesn't grow with the alphabet.
+    """
+    base, entries, free = np.zeros(len(go), np.int32), {}, 0
+    for state in sorted(range(len(go)), key=lambda s: -len(go[s])):
+        if not go[state]:
+            continue
+        first, at, tries = min(go[state]), free, 0
+        while any(at - first + c in entries for c in go[state]) or at < first:
+            at, tries = at + 1, tries + 1
+        # the places passed over are mostly taken; later rows start behind them
+        free = at if tries > 30 or len(go[state]) == 1 else free
+        base[state] = at - first
+        for c, to in go[state].items():
+            entries[at - first + c] = state << 32 | to
+    table = np.full(max(entries, default=0) + width + 1, -1, np.int64)
+    table[np.fromiter(entries, np.int64, len(entries))] = np.fromiter(entries.values(), np.int64, len(entries))
+    return base, table
 
 
 class _Model:
@@ -109,11 +131,10 @@ class _Model:
         self.cost = [math.log2(len(text) + 1) for _, text in references]
         self.tables = []
         for _, text in references:
-            go = _automaton(self.symbol[_code_points(text)].tolist(), self.width)
-            restart = np.where(go[0] >= 0, go[0], 0) | _NEW_PHRASE
-            go = np.where(go >= 0, go, restart)
-            go[:, -1] = np.arange(len(go))
-            self.tables.append(go.ravel())
+            go = _automaton(self.symbol[_code_points(text)].tolist())
+            start = np.zeros(self.width, np.int64)  # a new phrase's first state
+            start[list(go[0])] = list(go[0].values())
+            self.tables.append((*_packed(go, self.width), start))
 
     def phrases(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Per text: symbols, and phrases by language."""
@@ -133,13 +154,15 @@ class _Model:
         if not rows:
             return count, found
         grid, owner = np.ascontiguousarray(np.concatenate(rows).T), np.concatenate(owner)
-        for k, table in enumerate(self.tables):
-            state = np.zeros(grid.shape[1], np.int32)
+        text_ends = grid == self.width - 1
+        for k, (base, table, start) in enumerate(self.tables):
+            state = np.zeros(grid.shape[1], np.int64)
             new = np.ones(grid.shape[1], np.int32)
-            for symbols in grid:
-                state = table[state * self.width + symbols]
-                new += state < 0
-                state &= 0x7FFFFFFF
+            for symbols, ended in zip(grid, text_ends):
+                entry = table[base[state] + symbols]
+                breaks = entry >> 32 != state
+                state = np.where(breaks, start[symbols], entry & 0xFFFFFFFF)
+                new += breaks & ~ended
             found[:, k] = np.bincount(owner, new, len(texts))
         return count, found
 
