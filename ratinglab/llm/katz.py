@@ -249,7 +249,8 @@ def score_texts(docs: DataFrame, train: Column, bucket_tokens: int = BUCKET_TOKE
     unigram model alone) and score, both log10 probabilities of the whole
     text.  Null texts are empty: their only token is the end.  Rows that
     repeat a doc_id are summed.  Without training documents every token has
-    the probability of an unseen word, which is then 1.
+    the probability of an unseen word, which is then 1.  Long texts are scored
+    whole.  An empty table gives no rows.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
                        F.coalesce(train, F.lit(False)).alias("train"))

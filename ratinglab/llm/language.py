@@ -190,7 +190,8 @@ def identify_languages(docs: DataFrame, references: dict[str, str]) -> DataFrame
     ``lang_pred`` is "und" and the score 0 for a null text, a text without
     letters, or if there is no reference.  The score is how much cheaper the
     winner is than the runner-up: 0 for a tie, which the first language in
-    code-point order wins, up to 1.
+    code-point order wins, up to 1.  Each row is read by itself, whole however
+    long it is, so rows that repeat agree.  An empty table gives no rows.
     """
     fixed = tuple(references.items())
 

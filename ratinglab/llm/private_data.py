@@ -31,6 +31,7 @@ _ACCOUNT = "|".join(rf"(?:{'|'.join(countries.split())})[0-9]{{2}}(?:\x20?[A-Z0-
 IBAN = rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?=({_ACCOUNT})(?![A-Za-z0-9]))[A-Z]{{2}}"
 
 MIN_SCORE = 0.5
+SLICE = 256   # pieces of a text whose spans are gathered together
 CONTEXT_CHARS = 40
 
 SPANS = "array<struct<kind:string,start:long,end:long,text:string,score:double>>"
@@ -70,13 +71,27 @@ KINDS = {
 BASE_KINDS = ("email", "ip", "card", "phone")
 
 
+def _folded(pieces: Column, step) -> Column:
+    """All spans of a text's pieces, from left to right.
+
+    Adding a span copies the spans before it.  So they are gathered in slices
+    of pieces, and the time grows with the number of pieces, not its square.
+    """
+    slices = F.transform(F.sequence(F.lit(0), F.floor((F.size(pieces) - 1) / SLICE).cast("int")),
+                         lambda i: F.slice(pieces, i * SLICE + 1, F.lit(SLICE)))
+
+    def add(done: Column, part: Column) -> Column:
+        at = F.coalesce(F.try_element_at(done, F.lit(-1))["at"], F.lit(0).cast("long"))
+        return F.concat(done, F.array(F.aggregate(part, F.struct(at.alias("at"), F.array().cast(SPANS).alias("spans")), step)))
+    gathered = F.aggregate(slices, F.array().cast(f"array<struct<at:bigint,spans:{SPANS}>>"), add)
+    return F.flatten(F.transform(gathered, lambda s: s["spans"]))
+
+
 def _find(text: Column, kind: str) -> Column:
     pattern, needed, confirmed, alone, words = KINDS[kind]
     ahead = pattern == IBAN  # the hit is looked ahead at, and two characters of it are consumed
     pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
                           F.regexp_extract_all(text, F.lit(pattern), F.lit(int(ahead))).alias("hit"))
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(SPANS).alias("spans"))
-
     def step(done: Column, piece: Column) -> Column:
         begin = done["at"] + F.length(piece["gap"])
         end = begin + F.coalesce(F.length(piece["hit"]), F.lit(0))
@@ -89,7 +104,7 @@ def _find(text: Column, kind: str) -> Column:
                         F.when(F.coalesce(keep, F.lit(False)), F.concat(done["spans"], F.array(span)))
                         .otherwise(done["spans"]).cast(SPANS).alias("spans"))
 
-    found = F.aggregate(pieces, start, step, lambda done: done["spans"])
+    found = F.get(F.transform(F.array(pieces), lambda p: _folded(p, step)), F.lit(0))
     return F.when(F.contains(text, F.lit(needed)), found).otherwise(F.array().cast(SPANS)) if needed else found
 
 
@@ -97,7 +112,8 @@ def find_private_data(docs: DataFrame) -> DataFrame:
     """doc_id and ``found``: every span with its kind, place in code points (end exclusive), text and score.
 
     Spans stand by kind (email, ip, card, phone, iban, short_card), then by
-    start.  A null or empty text has none.
+    start.  A null or empty text has none.  Each row is searched by itself, whole
+    however long it is, so rows that repeat agree.  An empty table gives no rows.
     """
     text = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     return text.select("doc_id", F.concat(*[_find(F.col("text"), k) for k in KINDS]).alias("found"))

@@ -185,7 +185,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, group_documents: int =
     least ``window`` words lose everything and aren't in ``changed``, which has
     doc_id, n_removed and kept_text.  Null texts have no words.  A null doc_id
     is neither earlier nor later than another.  Rows that repeat a doc_id and
-    its text have the same result.
+    its text have the same result; an id must not stand for different texts.
+    An empty table gives no rows.
     """
     if window < PREFIX:
         raise ValueError(f"window must be at least {PREFIX} words")

@@ -54,7 +54,7 @@ def assign_shards(df: DataFrame, key: str | Column, shards: list[str],
 
     Equal keys, null included, share a shard.  The lookup table is broadcast;
     it has ``table_size`` rows however large ``df`` is.  Columns of ``df``
-    named ``slot`` or ``shard`` are replaced.
+    named ``slot`` or ``shard`` are replaced.  An empty table stays empty.
     """
     key = df[key] if isinstance(key, str) else key
     placed = df.withColumn("slot", F.pmod(F.xxhash64(key), F.lit(table_size))).drop("shard")

@@ -165,7 +165,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     Fingerprints that differ in at most ``max_bits`` bits (up to 4) link
     their documents; component_id is the smallest doc_id reachable.  Null and
     empty texts have fingerprint 0 and link like any other.  Documents with
-    the same fingerprint are compared once.
+    the same fingerprint are compared once, so repeated rows cost nothing more
+    and agree.  Long texts are read whole.  An empty table gives no rows.
     """
     if not 0 <= max_bits <= 4:
         raise ValueError("max_bits must be 0 to 4: farther pairs may share no grid cell")

@@ -3,6 +3,8 @@
 import hashlib
 import re
 
+from pyspark.sql import functions as F
+
 from ratinglab.llm.private_data import find_private_data
 from ratinglab.llm.queries import private_data_spans
 
@@ -62,5 +64,11 @@ def test_corpus(spark, corpus):
         assert [got[doc][f"n_{k}"] for k in PLAIN] == [sum(s[0] == k for s in spans) for k in PLAIN]
 
 
+def test_very_many_matches_in_one_text(documents):
+    text = "to a.b@c.de, " * 40_000  # invented
+    row = find_private_data(documents([(1, text)])).select(F.size("found").alias("n"), F.col("found")[39_999].alias("last")).first()
+    assert row["n"] == 40_000 and (row["last"]["start"], row["last"]["end"]) == (13 * 39_999 + 3, 13 * 39_999 + 11)
+
+
 def test_empty_table(documents):
     assert find_private_data(documents([])).count() == 0
