@@ -25,7 +25,7 @@ def work_root(spark: SparkSession) -> str:
 
 # Version of the on-disk layout of saved job output.  It is part of every
 # folder name, so output written by an older layout is never picked up again.
-STORAGE_LAYOUT = "v7"
+STORAGE_LAYOUT = "v8"
 
 
 def input_key(*parts: object) -> str:
