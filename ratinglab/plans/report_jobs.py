@@ -50,12 +50,12 @@ def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_mean_rating(spark: SparkSession, data_dir: str, titles: list[str] | None = None) -> DataFrame:
     """Mean training rating of chosen titles (default all), lowest first."""
-    return reports.title_mean_rating(save_split(spark, data_dir).train, titles)
+    return reports.title_mean_rating(save_split(spark, data_dir, titles=True).train, titles)
 
 
 def title_popularity(spark: SparkSession, data_dir: str, titles: list[str] | None = None) -> DataFrame:
     """Mean rating against number of ratings for chosen titles (default all)."""
-    return reports.title_popularity(save_split(spark, data_dir).train, titles)
+    return reports.title_popularity(save_split(spark, data_dir, titles=True).train, titles)
 
 
 def age_profile(spark: SparkSession, data_dir: str, offset: float = 0.1) -> DataFrame:
@@ -65,12 +65,12 @@ def age_profile(spark: SparkSession, data_dir: str, offset: float = 0.1) -> Data
 
 def title_age_profile(spark: SparkSession, data_dir: str, titles: list[str] | None = None) -> DataFrame:
     """Mean training rating per age bucket for chosen titles (default all)."""
-    return reports.title_age_profile(save_split(spark, data_dir).train, titles)
+    return reports.title_age_profile(save_split(spark, data_dir, titles=True).train, titles)
 
 
 def age_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smoothed rating-against-age curve for every title."""
-    points = reports.title_age_profile(save_split(spark, data_dir).train)
+    points = reports.title_age_profile(save_split(spark, data_dir, titles=True).train)
     return smoothing.age_trend(points)
 
 

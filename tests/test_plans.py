@@ -13,7 +13,7 @@ import pytest
 
 from ratinglab.operators import model as M
 from ratinglab.operators.splitting import holdout_split
-from ratinglab.plans.inputs import featured_ratings
+from ratinglab.plans.inputs import featured_ratings, save_split
 from ratinglab.sources.storage import save_table
 
 
@@ -55,3 +55,15 @@ def test_split_reads_only_needed_columns(spark, data_root):
     scans = re.findall(r"ReadSchema: (struct<[^>]*>)", cuts._jdf.queryExecution().executedPlan().toString()
                        + cuts._jdf.queryExecution().toString())
     assert scans and all(s == "struct<rating:double>" for s in scans)
+
+
+def test_ratings_meet_their_users_effects_without_a_shuffle(spark, data_root):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    tables = save_split(spark, os.path.join(data_root, "sf0.001"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        model = M.fit(tables.train, sink=f"{tables.folder}/model", buckets=tables.buckets)
+        blended = M.train_blend_rows(tables.train, model.item, model.user, model.user_tag, "padded")
+        assert "hashpartitioning" not in physical(blended)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
