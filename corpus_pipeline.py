@@ -64,10 +64,12 @@ def distinct_fingerprints(spark: SparkSession, docs: DataFrame, data_dir: str) -
 def weighted_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeats or leaves out documents as the mix of sources takes them.
 
-    A document comes as many times as the mix takes its words, rounded; rows
-    that share an id share their number of times.
+    Each language of a source has a share of its own, so that one language can't
+    crowd out the others.  A document comes as many times as the mix takes its
+    words, rounded; rows that share an id share their number of times.
     """
-    taken = mixing.mix_sources(docs).groupBy(F.col("doc_id").alias("id")).agg(
+    by_language = docs.withColumn("source", F.to_json(F.struct("source", "lang")))
+    taken = mixing.mix_sources(by_language).groupBy(F.col("doc_id").alias("id")).agg(
         F.when(F.sum("size") > 0, F.round(F.sum("taken") / F.sum("size"))).otherwise(1).cast("int").alias("times")).where("times > 0")
     return (docs.select(F.struct("*").alias("doc")).join(taken, F.col("doc.doc_id").eqNullSafe(F.col("id")))
             .select("doc", F.explode(F.sequence(F.lit(1), F.col("times")))).select("doc.*"))

@@ -55,3 +55,12 @@ def test_all_stages(spark, documents, scratch_dir):
 def test_texts_with_letters_stay_without_labels(stage):
     rows = [(1, LONG), (2, "12 !!"), (3, None), (None, "é"), (None, "34"), (4, "")]
     assert stage(corpus_pipeline.known_language, rows) == [(1, LONG), (None, "é")]
+
+
+def test_languages_of_a_source_are_mixed_by_weight(spark, documents, scratch_dir):
+    # made up for the test: one source, as many words in either language
+    rows = [(i, f"{LONG} {i}", "de" if i % 2 else "en", "web") for i in range(200)]
+    documents(rows).write.parquet(f"{scratch_dir}/documents.parquet")
+    docs = spark.read.parquet(f"{scratch_dir}/documents.parquet")
+    taken = {r["lang"]: r["count"] for r in corpus_pipeline.weighted_sources(spark, docs, scratch_dir).groupBy("lang").count().collect()}
+    assert taken["de"] > 1.5 * taken["en"] > 0
