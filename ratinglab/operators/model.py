@@ -59,11 +59,6 @@ def shrunk_mean(df: DataFrame, keys: list[str], residual: Column, lam: float | C
             .select(*keys, "n", (F.col("_r") / (F.col("n") + lam_col)).alias(name)))
 
 
-def tag_key_join(left: DataFrame, effects: DataFrame, how: str) -> DataFrame:
-    """Join on (user_id, tag) with null tags matching each other."""
-    return null_safe_join(left, effects, ["user_id", "tag"], how, null_safe=("tag",))
-
-
 def age_key_join(left: DataFrame, effects: DataFrame, how: str = "left") -> DataFrame:
     """Attach age effects by bucket, null bucket matching the null group.
 
