@@ -7,7 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ratinglab.functions.parsing import parse_rating_line_columns
+from ratinglab.functions.parsing import checked_rating_lines, parse_rating_line_columns
 
 HALF_STARS = {x / 2 for x in range(1, 11)}
 PAD = " \t\r"
@@ -57,3 +57,14 @@ def test_parser_matches_plain_reading(spark, batch):
         assert row["error"] == error, (line, row)
         if values is not None:
             assert (row["user_id"], row["movie_id"], row["rating"], row["ts"]) == values, line
+
+
+def test_checked_lines_are_cut_once_however_filtered(spark):
+    # Made-up lines, good and broken.
+    batch = ["1::2::3.5::1483228800", " 7 ::8::4::1483228800\r", "", "1::2", "x::2::3::5", "1::2::9::5", "1::2::3::0"]
+    df = spark.createDataFrame([(s,) for s in batch], "line string")
+    checked = checked_rating_lines(df)
+    assert checked.collect() == df.select("line", *parse_rating_line_columns(F.col("line"))).collect()
+    valid = checked.where("error IS NULL").select("user_id", "movie_id", "rating", "ts")
+    filters = [s for s in valid._jdf.queryExecution().executedPlan().toString().splitlines() if "Filter" in s]
+    assert filters and not any("split" in s for s in filters)
