@@ -23,16 +23,22 @@ def enrich_ratings(current: DataFrame, movies: DataFrame) -> DataFrame:
 
 def add_features(enriched: DataFrame) -> DataFrame:
     """Add release_year, rating_year and age_bucket to enriched ratings."""
-    return (enriched
-            .withColumn("release_year", release_year("title"))
-            .withColumn("rating_year", rating_year("ts"))
+    return _with_time_features(enriched.withColumn("release_year", release_year("title")))
+
+
+def _with_time_features(dated: DataFrame) -> DataFrame:
+    return (dated.withColumn("rating_year", rating_year("ts"))
             .withColumn("age_bucket", age_bucket("rating_year", "release_year"))
             .select(*FEATURE_COLUMNS))
 
 
 def rating_features(current: DataFrame, movies: DataFrame) -> DataFrame:
-    """Current ratings with catalogue columns and time features."""
-    return add_features(enrich_ratings(current, movies))
+    """Current ratings with catalogue columns and time features.
+
+    The release year is read once per movie, not once per rating.
+    """
+    catalogue = movies.select("movie_id", "title", "genres", release_year("title").alias("release_year"))
+    return _with_time_features(current.join(F.broadcast(catalogue), "movie_id", "left"))
 
 
 def explode_tags(df: DataFrame, keep: list[str], genres: str = "genres") -> DataFrame:

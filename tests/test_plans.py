@@ -12,6 +12,7 @@ import re
 import pytest
 
 from ratinglab.operators import model as M
+from ratinglab.operators.features import rating_features
 from ratinglab.operators.splitting import holdout_split
 from ratinglab.plans.inputs import featured_ratings, save_split
 from ratinglab.sources.storage import save_table
@@ -67,3 +68,12 @@ def test_ratings_meet_their_users_effects_without_a_shuffle(spark, data_root):
         assert "hashpartitioning" not in physical(blended)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_release_year_is_read_once_per_movie(spark):
+    ratings = spark.createDataFrame([(1, 1, 4.0, 946684800)], "user_id long, movie_id long, rating double, ts long")
+    movies = spark.createDataFrame([(1, "Alpha (1995)", "Drama")], "movie_id long, title string, genres string")
+    features = rating_features(ratings, movies)
+    above_join = physical(features).split("BroadcastExchange")[0]
+    assert "[0-9]+" in physical(features) and "[0-9]+" not in above_join
+    assert features.select("release_year", "age_bucket").collect() == [(1995, 5)]
