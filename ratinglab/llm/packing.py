@@ -13,12 +13,14 @@ from __future__ import annotations
 
 import math
 import os
+import string
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ from ratinglab.llm.tables import running_total, saved
 MAX_TOKENS = 4096
 END_ID = 1
 CACHED_WORDS = 500_000
+BYTES_AT_ONCE = 4_000_000  # of text, encoded together
 
 
 @dataclass(frozen=True)
@@ -101,22 +104,76 @@ def plan_sequences(counts: dict[int, int], limits: Limits = Limits(), fit: str =
 
 class _WordIds:
     """Token ids of words as little-endian bytes, remembered within a Python worker."""
-    path, ids, tokenizer = None, {}, None
+    path, ids, tokenizer, any_case = None, {}, None, False
 
     @classmethod
-    def get(cls, path: str, words: set[str]) -> dict[str, bytes]:
+    def load(cls, path: str) -> None:
         if cls.path != path:
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
             from tokenizers import Tokenizer
             cls.path, cls.ids, cls.tokenizer = path, {"": b""}, Tokenizer.from_file(path)
+            normal = cls.tokenizer.normalizer
+            cls.any_case = normal is not None and normal.normalize_str(string.ascii_uppercase) == string.ascii_lowercase
+
+    @classmethod
+    def get(cls, words: list[str]) -> list[bytes]:
         new = [w for w in words if w not in cls.ids]
         if len(cls.ids) + len(new) > CACHED_WORDS:
             cls.ids, new = {"": b""}, [w for w in words if w]
-        for i in range(0, len(new), 10_000):
-            part = new[i:i + 10_000]
+        plain, other = [w for w in new if w.isalpha()], [w for w in new if not w.isalpha()]
+        for i in range(0, len(plain), 10_000):
+            other += cls._encode_lines(plain[i:i + 10_000])
+        for i in range(0, len(other), 10_000):
+            part = other[i:i + 10_000]
             for word, e in zip(part, cls.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
                 cls.ids[word] = np.array(e.ids, "<u4").tobytes()
-        return cls.ids
+        return [cls.ids[w] for w in words]
+
+    @classmethod
+    def _encode_lines(cls, words: list[str]) -> list[str]:
+        """Encode words of letters a hundred at a time; returns those that the tokenizer cuts further.
+
+        Letters never vanish, so a line with as many parts as words has one part for each.
+        """
+        lines, cut = [words[i:i + 100] for i in range(0, len(words), 100)], []
+        for line, e in zip(lines, cls.tokenizer.encode_batch([" ".join(w) for w in lines], add_special_tokens=False)):
+            part = np.array(e.word_ids, float)
+            starts = np.flatnonzero(np.diff(part, prepend=-1))
+            if len(starts) != len(line):
+                cut += line
+                continue
+            ids, at = np.array(e.ids, "<u4").tobytes(), [*(4 * starts).tolist(), 4 * len(part)]
+            cls.ids.update((word, ids[low:high]) for word, low, high in zip(line, at, at[1:]))
+        return cut
+
+
+def _token_ids(texts: pa.Array, path: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts in a row, each text closed by ``end_id``, and where each text ends.
+
+    Punctuation after a word's letters is looked up by itself, and plain Latin
+    letters in lower case if the tokenizer ignores case, so that one entry
+    serves a word wherever it stands in a sentence.
+    """
+    _WordIds.load(path)
+    words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+    coded = words.flatten().dictionary_encode()
+    cut = pc.extract_regex(coded.dictionary, r"^(?P<head>\pL+)(?P<tail>[!-/:-@\[-`{-~]*)$")
+    head, tail = pc.struct_field(cut, "head"), pc.struct_field(cut, "tail")
+    if _WordIds.any_case:
+        head = pc.if_else(pc.string_is_ascii(head), pc.ascii_lower(head), head)
+    parts = pa.concat_arrays([pc.coalesce(head, coded.dictionary), pc.fill_null(tail, "")]).dictionary_encode()
+    known = _WordIds.get(parts.dictionary.to_pylist())
+    # the head and tail of every distinct word, and of the end
+    pairs = np.vstack([parts.indices.to_numpy().reshape(2, -1).T, [[len(known), len(known) + 1]]])
+    known += [np.array([end_id], "<u4").tobytes(), b""]
+    last = np.cumsum(words.value_lengths().to_numpy())
+    part = pairs[np.insert(coded.indices.to_numpy(), last, len(pairs) - 1)].ravel()
+    size = np.fromiter(map(len, known), np.int64, len(known)) // 4
+    upto = np.cumsum(size[part])
+    # from each part's place in the result to its place among the distinct parts
+    shift = np.repeat((np.cumsum(size) - size)[part] - (upto - size[part]), size[part])
+    ids = np.frombuffer(b"".join(known), "<u4")[shift + np.arange(len(shift))]
+    return ids, upto[2 * (last + np.arange(len(last))) + 1]
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, piece_tokens: int = MAX_TOKENS,
@@ -126,21 +183,19 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, piece_tokens: int = MAX_T
     ``ids_crc32`` is over the ids as little-endian 32-bit integers;
     ``with_ids`` adds them as the array ``ids``.  A null or empty text is the
     end id alone.  The tokenizer must never join characters across a blank or
-    line feed: texts are encoded word by word, each distinct word once.
+    line feed, nor letters with the punctuation after them: texts are encoded
+    word by word, each distinct word once.
     """
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
-    end = np.array([end_id], "<u4").tobytes()
-
-    def encoded(texts: list[str], doc_ids: list) -> pa.RecordBatch:
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        ids = _WordIds.get(tokenizer_path, set().union(*split))
-        rows = []
-        for doc, words in zip(doc_ids, split):
-            whole = b"".join([ids[w] for w in words]) + end
-            for piece, at in enumerate(range(0, len(whole), 4 * piece_tokens)):
-                part = whole[at:at + 4 * piece_tokens]
-                rows.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part))
-                            + ((np.frombuffer(part, "<i4"),) if with_ids else ()))
+
+    def encoded(texts: pa.Array, doc_ids: pa.Array) -> pa.RecordBatch:
+        ids, ends = _token_ids(texts, tokenizer_path, end_id)
+        rows, first = [], 0
+        for doc, last in zip(doc_ids.to_pylist(), ends.tolist()):
+            for piece, at in enumerate(range(first, last, piece_tokens)):
+                part = ids[at:min(at + piece_tokens, last)]
+                rows.append((doc, piece, at - first, len(part), zlib.crc32(part)) + ((part.view("<i4"),) if with_ids else ()))
+            first = last
         types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
         columns = list(zip(*rows))
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
@@ -148,16 +203,12 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, piece_tokens: int = MAX_T
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, doc_ids, size = [], [], 0
-            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                texts.append(text.as_py() or "")
-                doc_ids.append(doc)
-                size += len(texts[-1])
-                if size > 2_000_000:
-                    yield encoded(texts, doc_ids)
-                    texts, doc_ids, size = [], [], 0
-            if texts:
-                yield encoded(texts, doc_ids)
+            texts = pc.fill_null(batch["text"], "")
+            part = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64)) // BYTES_AT_ONCE
+            cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+            for low, high in zip(cuts, cuts[1:]):
+                if low < high:
+                    yield encoded(texts[low:high], batch["doc_id"][low:high])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")
                        ).mapInArrow(run, schema)

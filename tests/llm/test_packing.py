@@ -5,10 +5,11 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from ratinglab.llm.packing import Limits, pack_documents, plan_sequences
+from ratinglab.llm.packing import Limits, _token_ids, _WordIds, pack_documents, plan_sequences
 from ratinglab.llm.queries import packed_sequences
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -43,6 +44,18 @@ def test_corpus(spark, corpus):
     check(packed_sequences(spark, corpus[0]).collect(), corpus[1])
 
 
+def test_a_word_is_encoded_once_wherever_it_stands():
+    # texts made up for the test
+    texts = ["Do not. NOT so, do!", "", "x<|endoftext|> <|ENDOFTEXT|>, İx! dogs' it's, ΣΑΣ. 1.5, a\tb, ab\u0338="]
+    _WordIds.path = None
+    _token_ids(pa.array(texts[:1]), PATH, 1)
+    assert set(_WordIds.ids) == {"", "do", "not", "so", ".", ",", "!"}
+    ids, ends = _token_ids(pa.array(texts), PATH, 1)
+    tokenizer = Tokenizer.from_file(PATH)
+    for text, low, high in zip(texts, [0, *ends], ends):
+        assert ids[low:high].tolist() == tokenizer.encode(text, add_special_tokens=False).ids + [1]
+
+
 def test_empty_table(documents):
     assert pack_documents(documents([]), PATH).count() == 0
 
