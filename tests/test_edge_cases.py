@@ -11,7 +11,7 @@ from ratinglab.functions.parsing import parse_movie_line_columns, parse_rating_l
 from ratinglab.operators import feed, model as M
 from ratinglab.operators.cleaning import current_ratings
 from ratinglab.operators.features import explode_tags
-from ratinglab.operators.splitting import holdout_split, stratified_split, tuning_split
+from ratinglab.operators.splitting import holdout_split, order_column, stratified_split, tuning_split, with_order
 from ratinglab.operators.tuning import best_of
 
 
@@ -118,6 +118,15 @@ def test_holdout_split_returns_unseen_rows_to_train(spark):
     assert split.where("movie_id = 9").first()["part"] == "train"
 
 
+def test_rows_with_equal_order_digits_go_by_the_whole_md5(spark):
+    # the md5s of 1:1302:1 and 1:17264:1 start with the same seven digits
+    df = with_order(spark.createDataFrame([(1302, 1, 4.0), (17264, 1, 4.0)], "user_id long, movie_id long, rating double"), 1)
+    assert df.select(order_column(1)).distinct().collect() == [(0x0951ac4,)]
+    held = stratified_split(df, seed=1, share=0.5).where("is_holdout")
+    assert held.columns == ["user_id", "movie_id", "rating", "stratum", "is_holdout"]
+    assert [r["user_id"] for r in held.collect()] == [17264]
+
+
 def test_tuning_split_drops_unseen_rows(spark):
     df = _split_input(spark)
     raw = stratified_split(df, seed=2, share=0.5)

@@ -68,3 +68,9 @@ def test_wide_genre_table_agrees_with_long_form_blend(spark, small):
     for r in joined.where(F.col("cells") == F.col("k")).collect():
         assert r["row_mean"] == pytest.approx(r["user_tag_bias_clean"], abs=1e-12)
     assert joined.where(F.col("cells") > F.col("k")).count() == 0
+
+
+def test_a_sample_of_every_row_hashes_none(spark, small, monkeypatch):
+    monkeypatch.setattr(tuning_jobs, "hash_order_key", None)
+    curves = tuning_jobs.sampled_penalty_sweep(spark, small, share=1.0)
+    assert curves.count() == 164
