@@ -29,7 +29,7 @@ from ratinglab.llm.tables import running_total, saved
 MAX_TOKENS = 4096
 END_ID = 1
 CACHED_WORDS = 500_000
-BYTES_AT_ONCE = 4_000_000  # of text, encoded together
+BYTES_AT_ONCE = 1_000_000  # of text, encoded together
 
 
 @dataclass(frozen=True)
@@ -176,6 +176,20 @@ def _token_ids(texts: pa.Array, path: str, end_id: int) -> tuple[np.ndarray, np.
     return ids, upto[2 * (last + np.arange(len(last))) + 1]
 
 
+def _small_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into parts of about ``BYTES_AT_ONCE`` of text.
+
+    Encoding takes many times a part's size.  Arrow would keep that memory for
+    the worker's next tasks, beside an executor that needs it.
+    """
+    size = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy().astype(np.int64)
+    cuts = [0, *(np.flatnonzero(np.diff(np.cumsum(size) // BYTES_AT_ONCE)) + 1).tolist(), len(batch)]
+    for low, high in zip(cuts, cuts[1:]):
+        if low < high:
+            yield batch.slice(low, high - low)
+            pa.default_memory_pool().release_unused()
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, piece_tokens: int = MAX_TOKENS,
                  end_id: int = END_ID, with_ids: bool = False) -> DataFrame:
     """Each document's token ids and the end id, cut into pieces: doc_id, piece, start, length, ids_crc32.
@@ -203,12 +217,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, piece_tokens: int = MAX_T
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = pc.fill_null(batch["text"], "")
-            part = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64)) // BYTES_AT_ONCE
-            cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
-            for low, high in zip(cuts, cuts[1:]):
-                if low < high:
-                    yield encoded(texts[low:high], batch["doc_id"][low:high])
+            for part in _small_parts(batch):
+                yield encoded(pc.fill_null(part["text"], ""), part["doc_id"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")
                        ).mapInArrow(run, schema)

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from ratinglab.llm.packing import Limits, _token_ids, _WordIds, pack_documents, plan_sequences
+from ratinglab.llm.packing import Limits, _small_parts, _token_ids, _WordIds, pack_documents, plan_sequences
 from ratinglab.llm.queries import packed_sequences
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -56,6 +56,23 @@ def test_a_word_is_encoded_once_wherever_it_stands():
         assert ids[low:high].tolist() == tokenizer.encode(text, add_special_tokens=False).ids + [1]
 
 
+def test_memory_does_not_grow_with_the_batch():
+    # texts made up for the test: 10 MB in one batch, with a null
+    texts = [None] + [" ".join(f"word{(i * j) % 5000}" for j in range(1000)) for i in range(1250)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts})
+    usual, pool = pa.default_memory_pool(), pa.proxy_memory_pool(pa.default_memory_pool())
+    pa.set_memory_pool(pool)
+    try:
+        done = 0
+        for part in _small_parts(batch):
+            _, ends = _token_ids(part["text"].fill_null(""), PATH, 1)
+            done += len(ends)
+    finally:
+        pa.set_memory_pool(usual)
+    assert done == len(texts)
+    assert pool.max_memory() < 8_000_000
+
+
 def test_empty_table(documents):
     assert pack_documents(documents([]), PATH).count() == 0
 
