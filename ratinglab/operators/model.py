@@ -244,8 +244,10 @@ class BiasModel:
         pen = {"item": head["lam_item"], "user": head["lam_user"],
                "user_tag": head["lam_user_tag"], "age": head["lam_age"]}
         return cls(float(head["mu"]), int(head["rows"]),
-                   load_table(spark, f"{path}/item"), load_table(spark, f"{path}/user"),
-                   load_table(spark, f"{path}/user_tag"), load_table(spark, f"{path}/age"), pen)
+                   load_table(spark, f"{path}/item", "movie_id long, n long, item_bias double"),
+                   load_table(spark, f"{path}/user", "user_id long, n long, user_bias double"),
+                   load_table(spark, f"{path}/user_tag", "user_id long, tag string, n long, tag_bias double"),
+                   load_table(spark, f"{path}/age", "age_bucket int, n long, age_bias double"), pen)
 
 
 def _stage(df: DataFrame, sink: str | None, name: str, buckets: int | None = None) -> DataFrame:
